@@ -46,12 +46,16 @@ def isk_label(value: Column, with_trillions: bool = False) -> Column:
     thousands separators: 500 gives 0.50K and 999,999 gives 1000.00K.
     """
     v = value.cast("double")
+
+    def two_decimals(c: Column) -> Column:
+        return F.call_function("format_number", c, F.lit("0.00"))
+
     steps = _ISK_STEPS_WITH_T if with_trillions else _ISK_STEPS
-    label = F.concat(F.format_number(v / F.lit(1e3), "0.00"), F.lit("K"))
+    label = F.concat(two_decimals(v / F.lit(1e3)), F.lit("K"))
     for threshold, suffix in reversed(steps):
         label = F.when(
             v >= F.lit(threshold),
-            F.concat(F.format_number(v / F.lit(threshold), "0.00"), F.lit(suffix)),
+            F.concat(two_decimals(v / F.lit(threshold)), F.lit(suffix)),
         ).otherwise(label)
     return label
 

@@ -149,6 +149,7 @@ def apply_ingest(wh: Warehouse, plan: IngestPlan, loaded_at: dt.datetime | None
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     accepted = wh.stage(plan.accepted, "accepted")
     attackers = wh.stage(plan.attackers, "attackers")
+    rejects = wh.stage(record_rejects(plan, loaded_at), "rejects")
 
     with_char = attackers.where(F.col("has_character"))
     new_members = union_all([
@@ -210,7 +211,6 @@ def apply_ingest(wh: Warehouse, plan: IngestPlan, loaded_at: dt.datetime | None
     )
     wh.append("killmails", wh.stage(fact_rows, "facts"))
 
-    rejects = record_rejects(plan, loaded_at)
     wh.append("ingest_rejects", rejects)
     return IngestResult(accepted, attackers, new_members, ships)
 
@@ -312,3 +312,182 @@ def upsert_ships(spark: SparkSession, path: str) -> DataFrame:
     """The ships dimension after the rescan: ``ship_name, type_name``."""
     src, wh = open_warehouse(spark, path)
     return run_ingest(src, wh).ships.select("ship_name", "type_name")
+
+
+# -- early stop ----------------------------------------------------------------
+
+
+def early_stop_entries(plan: IngestPlan, watermark: dt.datetime | None) -> DataFrame:
+    """Valid read entries with the three flags that end an early-stop feed.
+
+    ``known``: stored, or claimed by an accepted entry earlier in feed order.
+    ``stale``: not known, and its detail's time is at or before ``watermark``.
+    ``loads``: accepted as new.
+    """
+    seq = feed_ops.feed_order()
+    keys = ["run_id", "corporation_id", "page", "pos"]
+    entries = plan.entries.withColumn("_seq", seq)
+    acc = plan.accepted.select(*keys, *DETAIL_KEY, F.col("feed_seq").alias("_a_seq"))
+    loads = acc.select(*keys).withColumn("loads", F.lit(True))
+    by_id = entries.select(*keys, "killmail_id", "_seq").join(acc.select("killmail_id", "_a_seq"), "killmail_id")
+    by_hash = entries.select(*keys, "kill_hash", "_seq").join(acc.select("kill_hash", "_a_seq"), "kill_hash")
+    clashes = (
+        by_id.where(F.col("_a_seq") < F.col("_seq")).select(*keys)
+        .unionByName(by_hash.where(F.col("_a_seq") < F.col("_seq")).select(*keys))
+        .distinct()
+        .withColumn("_clash", F.lit(True))
+    )
+    times = plan.paired.select(*keys, F.col("kill_datetime").alias("_detail_time"))
+    wm = F.lit(watermark).cast("timestamp_ntz")
+    flagged = (
+        entries.join(loads, keys, "left")
+        .join(clashes, keys, "left")
+        .join(times, keys, "left")
+        .withColumn("loads", F.coalesce("loads", F.lit(False)))
+        .withColumn("known", F.col("known") | (F.coalesce("_clash", F.lit(False)) & ~F.col("loads")))
+        .withColumn("stale", ~F.col("known") & (F.col("_detail_time") <= wm))
+    )
+    return flagged.drop("_seq", "_clash", "_detail_time")
+
+
+def early_stop_survivors(flagged: DataFrame) -> DataFrame:
+    """Entries before the earliest cut of their feed (known run, stale entry, exhausted page)."""
+    keys = ["run_id", "corporation_id", "page", "pos"]
+    kept = flagged
+    for cut in (feed_ops.cut_at_known_run, feed_ops.cut_at_stale, feed_ops.cut_at_exhausted_page):
+        kept = kept.join(cut(flagged).select(*keys), keys, "left_semi")
+    return kept
+
+
+def default_watermark(killmails: DataFrame, now: dt.datetime) -> dt.datetime:
+    """Newest stored event time, or ``now`` minus 7 days for an empty warehouse."""
+    newest = killmails.agg(F.max("kill_datetime").alias("w")).first()["w"]
+    return newest if newest is not None else now - dt.timedelta(days=7)
+
+
+def plan_since_watermark(
+    feed_pages: DataFrame, details: DataFrame, catalog: DataFrame, killmails: DataFrame, home_id: int,
+    watermark: dt.datetime, max_pages: int = defaults.MAX_FEED_PAGES,
+) -> IngestPlan:
+    """The rescan plan restricted to entries an early-stop poller reaches."""
+    plan = plan_ingest(feed_pages, details, catalog, killmails, home_id, max_pages)
+    keys = ["run_id", "corporation_id", "page", "pos"]
+    survivors = early_stop_survivors(early_stop_entries(plan, watermark)).select(*keys)
+    accepted = plan.accepted.join(survivors, keys, "left_semi")
+    attackers = plan.attackers.join(accepted.select(*DETAIL_KEY), DETAIL_KEY, "left_semi")
+    return IngestPlan(plan.entries, plan.rejected_entries, plan.unknown, plan.paired, accepted, attackers)
+
+
+def ingest_since_watermark(spark: SparkSession, path: str, now: dt.datetime | None = None) -> DataFrame:
+    """Early-stop ingest; returns the kills it stores (late entries are not among them)."""
+    src, wh = open_warehouse(spark, path)
+    facts = wh.read("killmails")
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    plan = plan_since_watermark(src.feed_pages, src.details, src.catalog, facts, home_id_of(src), default_watermark(facts, now))
+    return apply_ingest(wh, plan).accepted.select(*ACCEPTED_COLUMNS)
+
+
+def _cut_frame(spark: SparkSession, path: str) -> DataFrame:
+    configure(spark)
+    src = TableSet(spark, path)
+    facts = src.killmails
+    watermark = facts.agg(F.max("kill_datetime").alias("w")).first()["w"]
+    plan = plan_ingest(src.feed_pages, src.details, src.catalog, facts, home_id_of(src))
+    return early_stop_entries(plan, watermark)
+
+
+_CUT_COLUMNS = ["run_id", "corporation_id", "page", "pos", "killmail_id", "kill_hash"]
+
+
+def cut_at_known_run(spark: SparkSession, path: str) -> DataFrame:
+    """Entries of the pages read, before each feed's third consecutive known entry."""
+    return feed_ops.cut_at_known_run(_cut_frame(spark, path)).select(*_CUT_COLUMNS)
+
+
+def cut_at_stale(spark: SparkSession, path: str) -> DataFrame:
+    """Entries before the first unknown entry at or before the newest stored kill."""
+    return feed_ops.cut_at_stale(_cut_frame(spark, path)).select(*_CUT_COLUMNS)
+
+
+def cut_at_exhausted_page(spark: SparkSession, path: str) -> DataFrame:
+    """Entries of pages up to the first page with known entries that loads nothing."""
+    return feed_ops.cut_at_exhausted_page(_cut_frame(spark, path)).select(*_CUT_COLUMNS)
+
+
+# -- ledger --------------------------------------------------------------------
+
+KNOWN, STORED, PENDING, REJECTED = "known", "stored", "pending", "rejected"
+
+
+def plan_ledger(plan: IngestPlan, details: DataFrame) -> DataFrame:
+    """Outcome per valid feed killmail id: known, stored, pending or rejected with a reason.
+
+    An id takes its most advanced outcome (known, stored, rejected, pending) and
+    the earliest entry in feed order with that outcome supplies hash and time.
+    """
+    keys = ["run_id", "corporation_id", "page", "pos"]
+    loads = plan.accepted.select(*keys).withColumn("_stored", F.lit(True))
+    checked = plan.paired.select(*keys, F.col("reason").alias("_reason"), F.lit(True).alias("_has_detail"))
+    wanted = plan.entries.select(*DETAIL_KEY).distinct()
+    times = (
+        dedupe_details(details.join(wanted, DETAIL_KEY, "left_semi"))
+        .select(*DETAIL_KEY, parse_event_time_col().alias("_time"))
+    )
+    e = (
+        plan.entries.join(loads, keys, "left")
+        .join(checked, keys, "left")
+        .join(times, DETAIL_KEY, "left")
+        .withColumn("_seq", feed_ops.feed_order())
+    )
+    status = (
+        F.when(F.col("known"), F.lit(KNOWN))
+        .when(F.coalesce("_stored", F.lit(False)), F.lit(STORED))
+        .when(F.coalesce("_has_detail", F.lit(False)), F.lit(REJECTED))
+        .otherwise(F.lit(PENDING))
+    )
+    rank = F.when(status == KNOWN, 0).when(status == STORED, 1).when(status == REJECTED, 2).otherwise(3)
+    error = F.when(status == REJECTED, F.when(F.col("_reason") == "bad_time", F.lit("bad_time"))
+                   .when(F.col("_reason").isNull(), F.lit("duplicate_hash"))
+                   .otherwise(F.lit("missing_field")))
+    outcome = F.struct(
+        status.alias("status"), F.col("kill_hash"),
+        F.when(status != PENDING, F.col("_time")).alias("kill_datetime"), error.alias("error_message"),
+    )
+    per_id = e.groupBy("killmail_id").agg(F.min_by(outcome, F.struct(rank.alias("r"), F.col("_seq"))).alias("o"))
+    return per_id.select(
+        "killmail_id", "o.kill_hash", "o.status",
+        F.col("o.status").isin(KNOWN, STORED).alias("is_processed"),
+        "o.kill_datetime", "o.error_message",
+    )
+
+
+def parse_event_time_col():
+    from wreckyard.functions import parse_event_time
+
+    return parse_event_time(F.col("killmail_time"))
+
+
+def write_ledger(wh: Warehouse, ledger: DataFrame, processed_at: dt.datetime) -> DataFrame:
+    """Merge outcomes into the ``killmail_tracker`` table, keeping the latest per id."""
+    new = ledger.withColumn("processed_at", F.lit(processed_at).cast("timestamp_ntz")).select(
+        *schemas.KILLMAIL_TRACKER.fieldNames()
+    )
+    merged = new
+    if wh.has("killmail_tracker"):
+        merged = wh.read("killmail_tracker").unionByName(new)
+    latest = merged.groupBy("killmail_id").agg(
+        F.max_by(F.struct(*[c for c in schemas.KILLMAIL_TRACKER.fieldNames() if c != "killmail_id"]), "processed_at").alias("t")
+    ).select("killmail_id", "t.*")
+    wh.replace("killmail_tracker", latest)
+    return wh.read("killmail_tracker")
+
+
+def ingest_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Run the uncapped rescan and record each feed id's outcome in the ledger."""
+    src, wh = open_warehouse(spark, path)
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    plan = plan_ingest(src.feed_pages, src.details, src.catalog, wh.read("killmails"), home_id_of(src), None)
+    ledger = wh.stage(plan_ledger(plan, src.details), "ledger")
+    apply_ingest(wh, plan, at)
+    write_ledger(wh, ledger, at)
+    return ledger.select("killmail_id", "kill_hash", "status", "is_processed", "kill_datetime", "error_message")

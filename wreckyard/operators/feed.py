@@ -55,7 +55,12 @@ def limit_pages(feed_pages: DataFrame, max_pages: int | None) -> DataFrame:
     page or the first gap in the numbering; an error page is kept and does not
     end the feed. The window runs over one small row per page, never over bodies.
     """
-    kinds = feed_page_kinds(feed_pages).where(F.col("page") >= 1)
+    return limit_pages_from_kinds(feed_page_kinds(feed_pages), max_pages)
+
+
+def limit_pages_from_kinds(kinds: DataFrame, max_pages: int | None) -> DataFrame:
+    """:func:`limit_pages` over a page index (``run_id, corporation_id, page, is_empty``)."""
+    kinds = kinds.where(F.col("page") >= 1)
     if max_pages is not None:
         kinds = kinds.where(F.col("page") <= max_pages)
     w = Window.partitionBy(*FEED_KEY).orderBy("page")

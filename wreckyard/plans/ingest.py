@@ -59,6 +59,14 @@ class IngestPlan:
     attackers: DataFrame  # attacker rows of accepted entries (``ATTACKER_COLUMNS`` and more)
 
 
+def read_entries(feed_pages: DataFrame, max_pages: int | None) -> tuple[DataFrame, DataFrame]:
+    """Elements of the pages read, split into (valid entries, rejected elements with ``reason``)."""
+    elements = read_feed(feed_pages).where(F.col("pos") > 0)
+    pages = feed_ops.limit_pages(feed_pages, max_pages)
+    read = feed_ops.validate_feed(feed_ops.entries_of_pages(elements, pages))
+    return read.where(F.col("reason").isNull()).drop("reason"), read.where(F.col("reason").isNotNull())
+
+
 def plan_ingest(
     feed_pages: DataFrame,
     details: DataFrame,
@@ -68,16 +76,29 @@ def plan_ingest(
     max_pages: int | None = defaults.MAX_FEED_PAGES,
     floor: dt.datetime | None = None,
 ) -> IngestPlan:
-    """Plan a rescan: read pages, validate, drop known, pair, reject, accept first claims.
+    """Plan a rescan: read pages, validate, drop known, pair, reject, accept first claims."""
+    valid, rejected = read_entries(feed_pages, max_pages)
+    return plan_entries(valid, rejected, details, catalog, killmails, home_id, floor)
 
-    Details are first semi-joined to the unknown entries' keys and only then
+
+def plan_entries(
+    valid: DataFrame,
+    rejected: DataFrame,
+    details: DataFrame,
+    catalog: DataFrame,
+    killmails: DataFrame,
+    home_id: int,
+    floor: dt.datetime | None = None,
+    blocking: bool = False,
+) -> IngestPlan:
+    """Plan from valid entries: drop known, pair with documents, reject, accept first claims.
+
+    Documents are first semi-joined to the unknown entries' keys and only then
     deduplicated, so the document table is scanned once and never shuffled whole.
+    With ``blocking``, an entry still waiting for its document holds its id and
+    hash: later entries sharing either key wait too (a stream uses this so that
+    late documents cannot change which entry wins).
     """
-    elements = read_feed(feed_pages).where(F.col("pos") > 0)
-    pages = feed_ops.limit_pages(feed_pages, max_pages)
-    read = feed_ops.validate_feed(feed_ops.entries_of_pages(elements, pages))
-    rejected_entries = read.where(F.col("reason").isNotNull())
-    valid = read.where(F.col("reason").isNull()).drop("reason")
     entries = feed_ops.mark_known(valid, killmails)
     unknown = entries.where(~F.col("known")).drop("known")
 
@@ -89,11 +110,18 @@ def plan_ingest(
         below = F.col("kill_datetime") < F.lit(floor).cast("timestamp_ntz")
         paired = paired.withColumn("reason", F.when(F.col("reason").isNull() & below, F.lit(BELOW_FLOOR)).otherwise(F.col("reason")))
     good = paired.where(F.col("reason").isNull())
-    accepted_entries = feed_ops.first_accepted(good)
+    if blocking:
+        waiting = unknown.join(flat.select(*DETAIL_KEY), DETAIL_KEY, "left_anti")
+        contenders = good.withColumn("_blocker", F.lit(False)).unionByName(
+            waiting.withColumn("_blocker", F.lit(True)), allowMissingColumns=True
+        )
+        accepted_entries = feed_ops.first_accepted(contenders).where(~F.col("_blocker")).drop("_blocker")
+    else:
+        accepted_entries = feed_ops.first_accepted(good)
 
     resolved = resolve_accepted(accepted_entries, catalog, home_id)
     attackers = resolve_attackers(docs.join(accepted_entries.select(*DETAIL_KEY), DETAIL_KEY, "left_semi"), catalog)
-    return IngestPlan(entries, rejected_entries, unknown, paired, resolved, attackers)
+    return IngestPlan(entries, rejected, unknown, paired, resolved, attackers)
 
 
 def _current(catalog: DataFrame, kind: str) -> DataFrame:

@@ -47,3 +47,12 @@ def check_constraints(spark: SparkSession, path: str) -> DataFrame:
     return ops.check_constraints(
         t.killmails, t.killmail_attackers, t.pilots, t.corporations, t.systems, t.ships, t.ship_types
     )
+
+
+def evolved_facts(spark: SparkSession, path: str) -> DataFrame:
+    """Stored facts read under the current schema, older files included.
+
+    Facts written before ``victim_corporation_id`` existed read it as null; such
+    rows are what :func:`wreckyard.plans.backfill.backfill_corporations` repairs.
+    """
+    return TableSet(configure(spark), path).read_evolved("killmails")

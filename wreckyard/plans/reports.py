@@ -185,33 +185,39 @@ def monthly_report(spark: SparkSession, path: str) -> DataFrame:
     return publish_monthly(TableSet(spark, path), _reports_folder(spark))
 
 
-def write_report_job(spark: SparkSession, path: str) -> DataFrame:
-    """Publish the monthly cards of every stored month, then republish one period.
+def publish_monthly_cards(spark: SparkSession, path: str) -> DataFrame:
+    """Publish the headline cards of every stored month, each month its own period.
 
-    Returns the published cards read back: each month once, the republished
-    period replaced rather than duplicated.
+    Publishing again replaces those periods' output rather than adding to it.
+    Returns the published cards read back.
     """
     configure(spark)
     t = TableSet(spark, path)
     out = _reports_folder(spark)
-    cards = month_ops.monthly_cards(t.killmails)
-    _overwrite_period(cards.withColumn("kind", F.lit(MONTHLY)).withColumnRenamed("month", "period"), f"{out}/cards.parquet")
-    again = cards.where(F.col("month") == F.lit(f"{defaults.REPORT_YEAR:04d}-{defaults.REPORT_MONTH:02d}"))
-    _overwrite_period(again.withColumn("kind", F.lit(MONTHLY)).withColumnRenamed("month", "period"), f"{out}/cards.parquet")
-    totals = loss_ops.ranking_totals(loss_ops.player_losses(loss_ops.pilot_losses(selected_losses(t)), t.roster_lines))
-    write_report({"ranking_totals": totals}, {}, out, LEADERBOARD, defaults.AS_OF.isoformat())
+    publish_cards(month_ops.monthly_cards(t.killmails), out)
     return spark.read.parquet(f"{out}/cards.parquet")
 
 
+def publish_cards(cards: DataFrame, out: str) -> None:
+    """Write monthly cards (one row per ``month``) as the ``cards`` section of each month.
+
+    All months go out in one dynamic-overwrite write; the manifest records one
+    section per period.
+    """
+    periods = cards.withColumnRenamed("month", "period").withColumn("kind", F.lit(MONTHLY))
+    _overwrite_period(periods, f"{out}/cards.parquet")
+    manifest = periods.select(
+        "kind", "period", F.lit("cards").alias("name"), F.lit("section").alias("type"),
+        F.current_timestamp().cast("timestamp_ntz").alias("published_at"),
+    )
+    _overwrite_period(manifest, f"{out}/manifest.parquet")
+
+
 def report_catalog_job(spark: SparkSession, path: str) -> DataFrame:
-    """Publish the leaderboard and every stored month's report, then list what is published."""
+    """Publish the leaderboard and every stored month's cards, then list what is published."""
     configure(spark)
     t = TableSet(spark, path)
     out = _reports_folder(spark)
+    publish_cards(month_ops.monthly_cards(t.killmails), out)
     publish_loss_ranking(t, out)
-    cards = month_ops.monthly_cards(t.killmails).withColumnRenamed("month", "period").withColumn("kind", F.lit(MONTHLY))
-    _overwrite_period(cards, f"{out}/cards.parquet")
-    manifest = cards.select("kind", "period", F.lit("cards").alias("name"), F.lit("section").alias("type"),
-                            F.current_timestamp().cast("timestamp_ntz").alias("published_at"))
-    _overwrite_period(manifest, f"{out}/manifest.parquet")
     return report_catalog(spark, out)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wreckyard import schemas
 
@@ -37,6 +38,19 @@ class TableSet:
             cols.append(F.col(schemas.MONTH_PARTITION))
         return df.select(*cols)
 
+    def read_evolved(self, name: str) -> DataFrame:
+        """Scan one table under its current declared schema, whatever its files hold.
+
+        Files written before a column was added lack it; the Parquet reader,
+        given the declared schema, returns null for it in those files instead of
+        failing or widening the schema by sampling. The month partition column is
+        declared too, so partition pruning still applies.
+        """
+        declared = schemas.TABLES[name]
+        if name in schemas.PARTITIONED:
+            declared = T.StructType([*declared.fields, T.StructField(schemas.MONTH_PARTITION, T.StringType())])
+        return self.spark.read.schema(declared).parquet(self.path(name))
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:
             return self.read(name)

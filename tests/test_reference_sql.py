@@ -5,21 +5,81 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from wreckyard.plans import leaderboards
-from wreckyard.plans.sql import reference_sql
+from wreckyard.plans import diagnostics, landing, leaderboards, monthly
+from wreckyard.plans.sql import available, reference_sql
 
 SCALES = ("sf0.001", "sf0.01", "odd")
 
-# job, reference SQL name, whether row order is part of the result
-CASES = [
-    (leaderboards.top_players_all_time, "top_players_all_time", True),
-]
+# Jobs by the name of their reference SQL file.
+JOBS = {
+    "top_players_all_time": leaderboards.top_players_all_time,
+    "beacon_top_players_all_time": leaderboards.beacon_top_players_all_time,
+    "top_players_by_ship_type": leaderboards.top_players_by_ship_type,
+    "top_players_30d": leaderboards.top_players_30d,
+    "top_players_trend": leaderboards.top_players_trend,
+    "ranking_totals": leaderboards.ranking_totals,
+    "player_losses": leaderboards.player_losses,
+    "player_losses_monthly": leaderboards.player_losses_monthly,
+    "pilot_losses_all_time": leaderboards.pilot_losses_all_time,
+    "pilot_losses_30d": leaderboards.pilot_losses_30d,
+    "pilot_losses_monthly": leaderboards.pilot_losses_monthly,
+    "recent_losses": leaderboards.recent_losses,
+    "unlisted_loss_pilots": leaderboards.unlisted_loss_pilots,
+    "roster_conflicts": leaderboards.roster_conflicts,
+    "read_roster": leaderboards.read_roster,
+    "daily_kills": monthly.daily_kills,
+    "daily_kills_vs_losses": monthly.daily_kills_vs_losses,
+    "kd_ratio": monthly.kd_ratio,
+    "isk_efficiency": monthly.isk_efficiency,
+    "hourly_kills": monthly.hourly_kills,
+    "peak_hour": monthly.peak_hour,
+    "top_ship_types": monthly.top_ship_types,
+    "top_pilots": monthly.top_pilots,
+    "monthly_cards_all_months": monthly.monthly_cards_all_months,
+    "system_activity_monthly": monthly.system_activity_monthly,
+    "pilot_activity_monthly": monthly.pilot_activity_monthly,
+    "isk_labels": monthly.isk_labels,
+    "kill_details": diagnostics.kill_details,
+    "time_bounds": diagnostics.time_bounds,
+    "missing_attackers": diagnostics.missing_attackers,
+    "missing_corporation": diagnostics.missing_corporation,
+    "repeated_attackers": diagnostics.repeated_attackers,
+    "read_feed": landing.read_feed,
+    "validate_feed": landing.validate_feed,
+    "read_catalog": landing.read_catalog,
+    "flatten_details": landing.flatten_details,
+    "explode_attackers": landing.explode_attackers,
+    "classify_kills": landing.classify_kills,
+    "resolve_names": landing.resolve_names,
+    "resolve_ship_type": landing.resolve_ship_type,
+    "catalog_misses": landing.catalog_misses,
+    "limit_pages": landing.limit_pages,
+    "ingest_stats": landing.ingest_stats,
+    "value_mismatches": landing.value_mismatches,
+    "late_entries": landing.late_entries,
+}
+
+# Top-k lists: the row order is part of the result.
+ORDERED = {
+    "top_players_all_time", "beacon_top_players_all_time", "top_players_by_ship_type",
+    "top_players_30d", "top_ship_types", "top_pilots",
+}
+
+
+def test_every_reference_sql_has_a_job():
+    assert set(available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("job,sql_name,ordered", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql_name, ordered):
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_reference_sql(spark, data_root, scale, name):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} missing")
-    assert_same(job(spark, folder), folder, reference_sql(sql_name), ordered=ordered)
+    assert_same(JOBS[name](spark, folder), folder, reference_sql(name), ordered=name in ORDERED)
+
+
+def test_recent_losses_newest_first(spark, data_root):
+    rows = leaderboards.recent_losses(spark, os.path.join(data_root, "sf0.01")).collect()
+    times = [r["kill_datetime"] for r in rows]
+    assert times == sorted(times, reverse=True)

@@ -16,7 +16,11 @@ from wreckyard import schemas
 from wreckyard.functions import isk_label, month_label
 
 KILL, LOSS = "KILL", "LOSS"
-ZERO = F.lit(0).cast(schemas.SUM_VALUE)
+
+
+def zero() -> Column:
+    """0.00 typed like a summed value."""
+    return F.lit(0).cast(schemas.SUM_VALUE)
 
 
 def month_range(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
@@ -36,7 +40,7 @@ def month_facts(killmails: DataFrame, year: int, month: int) -> DataFrame:
 
 
 def _sum_of(kind: str) -> Column:
-    return F.coalesce(F.sum(F.when(F.col("kill_type") == kind, F.col("value"))), ZERO).cast(schemas.SUM_VALUE)
+    return F.coalesce(F.sum(F.when(F.col("kill_type") == kind, F.col("value"))), zero()).cast(schemas.SUM_VALUE)
 
 
 def _count_of(kind: str) -> Column:
@@ -243,7 +247,7 @@ def pilot_activity_monthly(
     return per_kill.groupBy("pilot_name", "month").agg(
         F.count("*").alias("kills"),
         F.count_if("fb").alias("final_blows"),
-        F.coalesce(F.sum("damage"), ZERO).cast(schemas.SUM_VALUE).alias("damage"),
+        F.coalesce(F.sum("damage"), zero()).cast(schemas.SUM_VALUE).alias("damage"),
         F.sum("value").cast(schemas.SUM_VALUE).alias("destroyed_value"),
     )
 

@@ -58,8 +58,9 @@ def ship_losses(
 
     Ships and ship types are fixed game content (hundreds of rows), and the victim
     corporation filter keeps the few ids whose name lower-cases to ``corporation``,
-    so those three sides are broadcast. Pilots grow with the data; that join is
-    left to adaptive execution, which broadcasts the filtered losses when small.
+    so those sides are small and Spark's size check broadcasts them. Pilots grow
+    with the data; that join shuffles unless adaptive execution measures the
+    filtered losses as small and broadcasts them instead.
     The optional ``since`` bound is a plain range predicate pushed to the scan.
     """
     typed_ships = ships.join(ship_types, "ship_type_id").select("ship_id", "ship_name", "type_name")
@@ -77,8 +78,8 @@ def ship_losses(
     if since is not None:
         facts = facts.where(F.col("kill_datetime") >= F.lit(since).cast("timestamp_ntz"))
     return (
-        facts.join(F.broadcast(typed_ships.select("ship_id")), "ship_id")
-        .join(F.broadcast(home), "victim_corporation_id")
+        facts.join(typed_ships.select("ship_id"), "ship_id")
+        .join(home, "victim_corporation_id")
         .join(pilots, "pilot_id")
         .select(*LOSS_COLUMNS)
     )

@@ -130,15 +130,16 @@ def top_ship_types(
     """Ship types by destroyed value, with kill count and rounded share of the leader.
 
     Only kills whose system, pilot, ship and ship type all exist count. Systems,
-    ships and types are fixed game content and are broadcast; pilots grow, so the
-    pilot check is a semi-join left to adaptive execution.
+    ships and types are fixed game content, broadcast by Spark's size check;
+    pilots grow, so the pilot check is a semi-join that shuffles unless one side
+    is measured small.
     """
     typed = ships.join(ship_types, "ship_type_id").select("ship_id", "type_name")
     kills = (
         facts.where(F.col("kill_type") == KILL)
         .select("system_id", "pilot_id", "ship_id", "value")
-        .join(F.broadcast(systems.select("system_id")), "system_id", "left_semi")
-        .join(F.broadcast(typed), "ship_id")
+        .join(systems.select("system_id"), "system_id", "left_semi")
+        .join(typed, "ship_id")
         .join(pilots.select("pilot_id"), "pilot_id", "left_semi")
     )
     per_type = kills.groupBy("type_name").agg(
@@ -164,7 +165,7 @@ def home_attackers(attackers: DataFrame, corporations: DataFrame, corporation: s
         F.col("corporation_id").alias("attacker_corporation_id")
     )
     return attackers.where(F.col("pilot_id").isNotNull()).join(
-        F.broadcast(home), "attacker_corporation_id", "left_semi"
+        home, "attacker_corporation_id", "left_semi"
     )
 
 
@@ -218,7 +219,7 @@ def system_activity_monthly(killmails: DataFrame, systems: DataFrame) -> DataFra
         _sum_of(KILL).alias("destroyed_value"),
         _sum_of(LOSS).alias("lost_value"),
     )
-    return agg.join(F.broadcast(systems), "system_id", "left").select(
+    return agg.join(systems, "system_id", "left").select(
         "system_id", "month", "system_name", "kills", "losses", "destroyed_value", "lost_value"
     )
 
@@ -260,7 +261,7 @@ def monthly_active_pilots(killmails: DataFrame, attackers: DataFrame, pilots: Da
     """
     months = killmails.select("killmail_id", "pilot_id", month_label(F.col("kill_datetime")).alias("month"))
     unknown = pilots.where(F.col("pilot_name") == F.lit("Unknown")).select("pilot_id")
-    victims = months.join(F.broadcast(unknown), "pilot_id", "left_anti").select("month", "pilot_id")
+    victims = months.join(unknown, "pilot_id", "left_anti").select("month", "pilot_id")
     attacking = (
         attackers.where(F.col("pilot_id").isNotNull())
         .select("killmail_id", "pilot_id")

@@ -80,7 +80,8 @@ def catalog_misses(details: DataFrame, catalog: DataFrame) -> DataFrame:
 def ship_type_names(type_ids: DataFrame, catalog: DataFrame) -> DataFrame:
     """``ship_type_id, ship_name, group_name`` by two hops: type to group to group name.
 
-    Types and groups are fixed game content, so both hops are broadcast.
+    Types and groups are fixed game content; Spark broadcasts both hops when
+    their measured size is under the broadcast threshold.
     """
     current = read_catalog(catalog)
     types = current.where(F.col("kind") == TYPE).select(
@@ -88,8 +89,8 @@ def ship_type_names(type_ids: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     groups = current.where(F.col("kind") == GROUP).select(F.col("id").alias("group_id"), F.col("name").alias("_group_name"))
     return (
-        type_ids.join(F.broadcast(types), "ship_type_id", "left")
-        .join(F.broadcast(groups), "group_id", "left")
+        type_ids.join(types, "ship_type_id", "left")
+        .join(groups, "group_id", "left")
         .select(
             "ship_type_id",
             named(F.col("_type_name")).alias("ship_name"),

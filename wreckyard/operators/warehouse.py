@@ -15,15 +15,16 @@ def kill_details(
 ) -> DataFrame:
     """Readable facts; a null or dangling system, pilot, ship or ship type drops the row.
 
-    Systems, ships and types are fixed game content and are broadcast. Pilots grow
-    with the data: that join shuffles on ``pilot_id`` unless adaptive execution
-    finds one side small.
+    Systems, ships and types are fixed game content, so Spark's size check
+    (the broadcast threshold, at planning and again at run time) broadcasts them.
+    Pilots grow with the data: that join shuffles on ``pilot_id`` unless one side
+    is measured small.
     """
     typed = ships.join(ship_types, "ship_type_id").select("ship_id", "ship_name", "type_name")
     return (
         killmails.select("killmail_id", "kill_datetime", "system_id", "pilot_id", "ship_id", "value", "kill_type")
-        .join(F.broadcast(systems), "system_id")
-        .join(F.broadcast(typed), "ship_id")
+        .join(systems, "system_id")
+        .join(typed, "ship_id")
         .join(pilots, "pilot_id")
         .select("killmail_id", "kill_datetime", "system_name", "pilot_name", "ship_name", "type_name", "value", "kill_type")
     )

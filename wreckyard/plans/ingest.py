@@ -131,14 +131,15 @@ def _current(catalog: DataFrame, kind: str) -> DataFrame:
 def resolve_accepted(accepted: DataFrame, catalog: DataFrame, home_id: int) -> DataFrame:
     """Names of an accepted entry's system, victim, corporation, ship and ship group.
 
-    Systems and ship types are fixed game content and are broadcast; characters
-    and corporations grow and are joined as adaptive execution sees fit.
+    No join is hinted: Spark broadcasts a side whose measured size is under the
+    broadcast threshold (systems and ship types, which are fixed game content)
+    and shuffle-joins the rest (characters and corporations, which grow).
     """
-    rows = lookup(accepted, "solar_system_id", F.broadcast(_current(catalog, SYSTEM)), "system_name")
+    rows = lookup(accepted, "solar_system_id", _current(catalog, SYSTEM), "system_name")
     rows = lookup(rows, "victim_character_id", _current(catalog, CHARACTER), "victim_name")
     rows = lookup(rows, "victim_corporation_id", _current(catalog, CORPORATION), "victim_corporation_name")
     types = ship_type_names(accepted.select("ship_type_id").distinct(), catalog)
-    rows = rows.join(F.broadcast(types), "ship_type_id", "left").withColumnRenamed("group_name", "ship_type_name")
+    rows = rows.join(types, "ship_type_id", "left").withColumnRenamed("group_name", "ship_type_name")
     return rows.select(
         *[c for c in ACCEPTED_COLUMNS if c not in ("value", "kill_type", "attacker_rows")],
         F.col("total_value").alias("value"),
@@ -261,7 +262,7 @@ def merge_ships(wh: Warehouse, seen: DataFrame) -> DataFrame:
     """
     wh.add_members("ship_types", seen.select(F.col("group_name").alias("name")))
     types = wh.read("ship_types")
-    current = wh.read("ships").join(F.broadcast(types), "ship_type_id", "left").select(
+    current = wh.read("ships").join(types, "ship_type_id", "left").select(
         "ship_id", "ship_name", F.col("type_name").alias("_old_type")
     )
     known = seen.where(F.col("group_name") != F.lit(defaults.UNKNOWN)).groupBy("ship_name").agg(
@@ -275,11 +276,11 @@ def merge_ships(wh: Warehouse, seen: DataFrame) -> DataFrame:
             F.col("_last_known"), F.col("_old_type"), F.when(F.col("_seen"), F.lit(defaults.UNKNOWN))
         ).alias("type_name"),
     )
-    rows = merged.join(F.broadcast(types.select("type_name", "ship_type_id")), "type_name", "left").select(
+    rows = merged.join(types.select("type_name", "ship_type_id"), "type_name", "left").select(
         "ship_id", "ship_name", "ship_type_id"
     )
     wh.replace("ships", rows)
-    return wh.read("ships").join(F.broadcast(wh.read("ship_types")), "ship_type_id", "left").select(
+    return wh.read("ships").join(wh.read("ship_types"), "ship_type_id", "left").select(
         "ship_id", "ship_name", "type_name"
     )
 

@@ -114,15 +114,29 @@ def first_accepted(candidates: DataFrame, order: Column | None = None) -> DataFr
     """Entries accepted by a walk in ``order`` that takes an entry only when no earlier
     accepted entry shares its id or its hash.
 
-    Set-based form of that walk: an entry that comes first among the remaining
-    candidates for both its id and its hash is accepted; entries sharing a key with
-    it are removed; repeat. Plain repeats finish in one round and each chain of
-    keys sharing entries adds one. The windows partition by id and by hash, so
-    no key gathers more than its own repeats. Each round's survivors are
-    checkpointed to the shared checkpoint folder to cut lineage.
+    Set-based form of that walk:
+
+    1. Of several entries with the same id *and* hash only the earliest can ever be
+       taken, so each pair is collapsed to its earliest entry first. This is a
+       grouped ``min_by`` with a map-side partial step, so a pair repeated across
+       thousands of polls is reduced before it shuffles and no task receives all
+       of its copies.
+    2. Rounds: an entry that comes first among the remaining ones for both its id
+       and its hash is accepted; entries sharing a key with an accepted one are
+       removed. The earliest remaining entry always wins, so every round makes
+       progress; each chain of entries linked by shared keys adds one round.
+
+    Each round's winners and survivors are checkpointed to the session's shared
+    checkpoint folder, which cuts the lineage between rounds.
     """
     seq = order if order is not None else feed_order()
-    remaining = candidates.withColumn("_seq", seq)
+    keyed = candidates.withColumn("_seq", seq)
+    columns = keyed.columns
+    remaining = (
+        keyed.groupBy("killmail_id", "kill_hash")
+        .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("_seq")).alias("_first"))
+        .select("_first.*")
+    )
     accepted: list[DataFrame] = []
     while True:
         by_id = Window.partitionBy("killmail_id").orderBy("_seq")
@@ -134,19 +148,16 @@ def first_accepted(candidates: DataFrame, order: Column | None = None) -> DataFr
             .drop("_first_id", "_first_hash")
             .checkpoint()
         )
-        if winners.isEmpty():
-            break
         accepted.append(winners)
-        remaining = (
+        rest = (
             remaining.join(winners.select("killmail_id"), "killmail_id", "left_anti")
             .join(winners.select("kill_hash"), "kill_hash", "left_anti")
             .checkpoint()
         )
-        if remaining.isEmpty():
+        if rest.isEmpty():
             break
-    if not accepted:
-        return candidates.limit(0)
-    return reduce(DataFrame.unionByName, accepted).drop("_seq")
+        remaining = rest
+    return reduce(DataFrame.unionByName, accepted).select(*columns).drop("_seq")
 
 
 def page_stats(pages: DataFrame, elements: DataFrame, killmails: DataFrame) -> DataFrame:

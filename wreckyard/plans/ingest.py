@@ -63,7 +63,8 @@ def read_entries(feed_pages: DataFrame, max_pages: int | None) -> tuple[DataFram
     """Elements of the pages read, split into (valid entries, rejected elements with ``reason``)."""
     elements = read_feed(feed_pages).where(F.col("pos") > 0)
     pages = feed_ops.limit_pages(feed_pages, max_pages)
-    read = feed_ops.validate_feed(feed_ops.entries_of_pages(elements, pages))
+    # Parsed once: every later step of the run reads these elements, not the JSON.
+    read = feed_ops.validate_feed(feed_ops.entries_of_pages(elements, pages)).checkpoint()
     return read.where(F.col("reason").isNull()).drop("reason"), read.where(F.col("reason").isNotNull())
 
 
@@ -103,7 +104,8 @@ def plan_entries(
     unknown = entries.where(~F.col("known")).drop("known")
 
     wanted = unknown.select(*DETAIL_KEY).distinct()
-    docs = dedupe_details(details.join(wanted, DETAIL_KEY, "left_semi"))
+    # The documents of this run, materialised once for the facts and the attackers.
+    docs = dedupe_details(details.join(wanted, DETAIL_KEY, "left_semi")).checkpoint()
     flat = flatten_details(docs.withColumnRenamed("first_landed_at", "landed_at")).drop("first_landed_at")
     paired = unknown.join(flat, DETAIL_KEY)
     if floor is not None:

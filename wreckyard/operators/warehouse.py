@@ -89,17 +89,28 @@ def _orphans(df: DataFrame, column: str, target: DataFrame, target_column: str,
     return _check(missing, table, "foreign_key", column, F.count("*"))
 
 
-def _nulls(df: DataFrame, table: str, columns: list[str]) -> list[DataFrame]:
-    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return [
-        agg.select(F.lit(table).alias("table_name"), F.lit("not_null").alias("rule"),
-                   F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("violations"))
-        for c in columns
-    ]
+def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """Per-row rules of one table, ``(rule, column, offending)``, counted in one scan.
+
+    One global aggregation counts every rule (partial counts per task, one small
+    final merge); the counts are then turned into one row per rule.
+    """
+    counts = df.agg(*[F.count_if(cond).alias(f"_r{i}") for i, (_, _, cond) in enumerate(rules)])
+    entries = F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col(f"_r{i}").alias("violations"))
+        for i, (rule, column, _) in enumerate(rules)
+    ])
+    return counts.select(F.explode(entries).alias("r")).select(
+        F.lit(table).alias("table_name"), "r.rule", "r.column_name", F.col("r.violations").cast("bigint").alias("violations")
+    )
+
+
+def _not_null(column: str) -> tuple[str, str, Column]:
+    return "not_null", column, F.col(column).isNull()
 
 
-def _too_long(df: DataFrame, table: str, column: str, limit: int) -> DataFrame:
-    return _check(df, table, "length", column, F.count_if(F.length(column) > limit))
+def _longer_than(column: str, limit: int) -> tuple[str, str, Column]:
+    return "length", column, F.length(column) > limit
 
 
 def check_constraints(
@@ -127,21 +138,22 @@ def check_constraints(
     for df, table, key, name in dims:
         checks.append(_repeats(df, table, "primary_key", key))
         checks.append(_repeats(df, table, "unique", name))
-        checks.extend(_nulls(df, table, [key, name]))
-        checks.append(_too_long(df, table, name, defaults.MAX_NAME_LENGTH))
+        checks.append(_row_rules(df, table, [_not_null(key), _not_null(name), _longer_than(name, defaults.MAX_NAME_LENGTH)]))
     checks.append(_repeats(killmails, "killmails", "primary_key", "killmail_id"))
     checks.append(_repeats(killmails, "killmails", "unique", "kill_hash"))
-    checks.extend(_nulls(killmails, "killmails", ["killmail_id", "kill_hash", "kill_datetime", "value", "kill_type"]))
-    checks.append(_too_long(killmails, "killmails", "kill_hash", defaults.MAX_HASH_LENGTH))
-    checks.append(_check(killmails, "killmails", "enum", "kill_type",
-                         F.count_if(F.col("kill_type").isNotNull() & ~F.col("kill_type").isin("KILL", "LOSS"))))
+    checks.append(_row_rules(killmails, "killmails", [
+        *[_not_null(c) for c in ("killmail_id", "kill_hash", "kill_datetime", "value", "kill_type")],
+        _longer_than("kill_hash", defaults.MAX_HASH_LENGTH),
+        ("enum", "kill_type", F.col("kill_type").isNotNull() & ~F.col("kill_type").isin("KILL", "LOSS")),
+    ]))
     checks.append(_orphans(killmails, "system_id", systems, "system_id", "killmails"))
     checks.append(_orphans(killmails, "pilot_id", pilots, "pilot_id", "killmails"))
     checks.append(_orphans(killmails, "ship_id", ships, "ship_id", "killmails"))
     checks.append(_orphans(killmails, "victim_corporation_id", corporations, "corporation_id", "killmails"))
     checks.append(_repeats(attackers, "killmail_attackers", "primary_key", "killmail_attacker_id"))
-    checks.extend(_nulls(attackers, "killmail_attackers", ["killmail_attacker_id", "pilot_name"]))
-    checks.append(_too_long(attackers, "killmail_attackers", "pilot_name", defaults.MAX_NAME_LENGTH))
+    checks.append(_row_rules(attackers, "killmail_attackers", [
+        _not_null("killmail_attacker_id"), _not_null("pilot_name"), _longer_than("pilot_name", defaults.MAX_NAME_LENGTH),
+    ]))
     checks.append(_orphans(attackers, "killmail_id", killmails, "killmail_id", "killmail_attackers"))
     checks.append(_orphans(attackers, "attacker_corporation_id", corporations, "corporation_id", "killmail_attackers"))
     checks.append(_orphans(ships, "ship_type_id", ship_types, "ship_type_id", "ships"))

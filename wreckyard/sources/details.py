@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckyard.functions import parse_event_time
@@ -25,15 +25,17 @@ def dedupe_details(details: DataFrame) -> DataFrame:
 
     Re-landed copies of one kill are alike, so the earliest is as good as any and
     makes the choice deterministic. ``first_landed_at`` keeps that landing time.
-    The window shuffles on the document key, which is spread evenly.
+    A grouped ``min_by`` does the choice with a map-side partial step, so a
+    document landed thousands of times is reduced before it shuffles and no task
+    receives all of its copies.
     """
-    w = Window.partitionBy(*DETAIL_KEY).orderBy(F.col("landed_at").asc_nulls_last())
+    others = [c for c in details.columns if c not in (*DETAIL_KEY, "landed_at")]
+    earliest = F.min_by(F.struct(*others, "landed_at"), F.col("landed_at"))
     return (
         details.where(F.col("killmail_id").isNotNull() & F.col("kill_hash").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn")
-        .withColumnRenamed("landed_at", "first_landed_at")
+        .groupBy(*DETAIL_KEY)
+        .agg(earliest.alias("_doc"))
+        .select(*DETAIL_KEY, *[F.col(f"_doc.{c}").alias(c) for c in others], F.col("_doc.landed_at").alias("first_landed_at"))
     )
 
 

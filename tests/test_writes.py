@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from wreckyard.operators import monthly as month_ops
 from wreckyard.operators import warehouse as wh_ops
 from wreckyard.plans import backfill, ingest, reports
+from wreckyard.plans.warehouse import Warehouse
 from wreckyard.session import new_run_folder
 from wreckyard.sources import TableSet
 
 
+def writable_copy(spark, folder):
+    """A fresh warehouse migrated from the stored tables of ``folder``."""
+    return Warehouse.import_tables(TableSet(spark, folder), new_run_folder(spark, "warehouse-test")).root
+
+
 @pytest.fixture(params=["sf0.001", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
@@ -23,7 +29,7 @@ def folder(request, data_root):
 
 
 def test_rescan_rerun_stores_nothing_new(spark, folder):
-    src, wh = ingest.open_warehouse(spark, folder)
+    src, wh = ingest.open_warehouse(spark, folder, writable_copy(spark, folder))
     first = ingest.run_ingest(src, wh).accepted.count()
     assert first > 0
     assert ingest.run_ingest(src, wh).accepted.count() == 0
@@ -34,7 +40,7 @@ def test_rescan_rerun_stores_nothing_new(spark, folder):
 
 
 def test_rescan_writes_attackers_of_every_new_fact(spark, folder):
-    src, wh = ingest.open_warehouse(spark, folder)
+    src, wh = ingest.open_warehouse(spark, folder, writable_copy(spark, folder))
     result = ingest.run_ingest(src, wh)
     expected = result.accepted.agg(F.sum("attacker_rows")).first()[0] or 0
     stored = wh.read("killmail_attackers").join(result.accepted.select("killmail_id"), "killmail_id", "left_semi")
@@ -44,7 +50,7 @@ def test_rescan_writes_attackers_of_every_new_fact(spark, folder):
 
 
 def test_backfill_attackers_repairs_and_rerun_is_empty(spark, folder):
-    src, wh = ingest.open_warehouse(spark, folder)
+    src, wh = ingest.open_warehouse(spark, folder, writable_copy(spark, folder))
     before = wh_ops.missing_attackers(wh.read("killmails"), wh.read("killmail_attackers")).count()
     added = backfill.repair_attackers(wh, src.details, src.catalog)
     repaired = added.select("killmail_id").distinct().count()
@@ -54,7 +60,7 @@ def test_backfill_attackers_repairs_and_rerun_is_empty(spark, folder):
 
 
 def test_backfill_corporations_fills_only_found_documents(spark, folder):
-    src, wh = ingest.open_warehouse(spark, folder)
+    src, wh = ingest.open_warehouse(spark, folder, writable_copy(spark, folder))
     before = wh.read("killmails").where(F.col("victim_corporation_id").isNull()).count()
     result = backfill.repair_corporations(wh, src.details, src.catalog)
     filled = result.where("filled").count()
@@ -68,7 +74,7 @@ def test_backfill_corporations_fills_only_found_documents(spark, folder):
 
 def test_cascade_delete_matches_sql(spark, folder):
     cutoff = dt.datetime(2024, 2, 1)
-    _, wh = ingest.open_warehouse(spark, folder)
+    _, wh = ingest.open_warehouse(spark, folder, writable_copy(spark, folder))
     left = {r.table_name: r.rows_left for r in backfill.delete_before(wh, cutoff).collect()}
     con = duckdb.connect()
     k = os.path.join(folder, "killmails.parquet")

@@ -31,7 +31,7 @@ from wreckyard.operators.names import (
     union_all,
 )
 from wreckyard.plans.warehouse import Warehouse, surrogate_key
-from wreckyard.session import configure, new_run_folder
+from wreckyard.session import configure
 from wreckyard.sources import TableSet, dedupe_details, explode_attackers, read_feed
 from wreckyard.sources.catalog import read_catalog
 from wreckyard.sources.details import DETAIL_KEY, flatten_details
@@ -290,15 +290,14 @@ def merge_ships(wh: Warehouse, seen: DataFrame) -> DataFrame:
 # -- jobs ----------------------------------------------------------------------
 
 
-def open_warehouse(spark: SparkSession, path: str) -> tuple[TableSet, Warehouse]:
-    """Landed inputs at ``path`` and a writable warehouse imported from its stored tables.
+def open_warehouse(spark: SparkSession, landing: str, warehouse: str) -> tuple[TableSet, Warehouse]:
+    """Landed inputs (feed pages, details, catalog) at ``landing`` and the writable warehouse at ``warehouse``.
 
-    The warehouse lives in a fresh folder under the session's shared work root.
+    The warehouse is written in place; it must already be in the warehouse layout
+    (see :meth:`Warehouse.import_tables` for a one-time migration of stored tables).
     """
     configure(spark)
-    src = TableSet(spark, path)
-    wh = Warehouse.import_tables(src, new_run_folder(spark, "warehouse"))
-    return src, wh
+    return TableSet(spark, landing), Warehouse(spark, warehouse)
 
 
 def home_id_of(src: TableSet) -> int:
@@ -315,33 +314,35 @@ def run_ingest(
     return apply_ingest(wh, plan)
 
 
-def ingest_rescan(spark: SparkSession, path: str) -> DataFrame:
+def ingest_rescan(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Load new feed entries (pages 1..10 per run and corporation); returns the stored kills."""
-    src, wh = open_warehouse(spark, path)
+    src, wh = open_warehouse(spark, landing, warehouse)
     return run_ingest(src, wh).accepted.select(*ACCEPTED_COLUMNS)
 
 
-def ingest_rescan_attackers(spark: SparkSession, path: str) -> DataFrame:
+def ingest_rescan_attackers(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Attacker rows that the rescan writes for the kills it stores."""
-    src, wh = open_warehouse(spark, path)
+    src, wh = open_warehouse(spark, landing, warehouse)
     return run_ingest(src, wh).attackers.select(*ATTACKER_COLUMNS)
 
 
-def ingest_historical(spark: SparkSession, path: str, floor: dt.datetime = defaults.HISTORICAL_FLOOR) -> DataFrame:
+def ingest_historical(
+    spark: SparkSession, landing: str, warehouse: str, floor: dt.datetime = defaults.HISTORICAL_FLOOR
+) -> DataFrame:
     """Bulk load with no page cap of entries at or after ``floor``; returns the stored kills."""
-    src, wh = open_warehouse(spark, path)
+    src, wh = open_warehouse(spark, landing, warehouse)
     return run_ingest(src, wh, max_pages=None, floor=floor).accepted.select(*ACCEPTED_COLUMNS)
 
 
-def upsert_dimensions(spark: SparkSession, path: str) -> DataFrame:
+def upsert_dimensions(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Dimension members the rescan creates: ``dimension, name``."""
-    src, wh = open_warehouse(spark, path)
+    src, wh = open_warehouse(spark, landing, warehouse)
     return run_ingest(src, wh).new_members.distinct()
 
 
-def upsert_ships(spark: SparkSession, path: str) -> DataFrame:
+def upsert_ships(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """The ships dimension after the rescan: ``ship_name, type_name``."""
-    src, wh = open_warehouse(spark, path)
+    src, wh = open_warehouse(spark, landing, warehouse)
     return run_ingest(src, wh).ships.select("ship_name", "type_name")
 
 
@@ -409,9 +410,11 @@ def plan_since_watermark(
     return IngestPlan(plan.entries, plan.rejected_entries, plan.unknown, plan.paired, accepted, attackers)
 
 
-def ingest_since_watermark(spark: SparkSession, path: str, now: dt.datetime | None = None) -> DataFrame:
+def ingest_since_watermark(
+    spark: SparkSession, landing: str, warehouse: str, now: dt.datetime | None = None
+) -> DataFrame:
     """Early-stop ingest; returns the kills it stores (late entries are not among them)."""
-    src, wh = open_warehouse(spark, path)
+    src, wh = open_warehouse(spark, landing, warehouse)
     facts = wh.read("killmails")
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     plan = plan_since_watermark(src.feed_pages, src.details, src.catalog, facts, home_id_of(src), default_watermark(facts, now))
@@ -513,9 +516,9 @@ def write_ledger(wh: Warehouse, ledger: DataFrame, processed_at: dt.datetime) ->
     return wh.read("killmail_tracker")
 
 
-def ingest_ledger(spark: SparkSession, path: str) -> DataFrame:
+def ingest_ledger(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Run the uncapped rescan and record each feed id's outcome in the ledger."""
-    src, wh = open_warehouse(spark, path)
+    src, wh = open_warehouse(spark, landing, warehouse)
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     plan = plan_ingest(src.feed_pages, src.details, src.catalog, wh.read("killmails"), home_id_of(src), None)
     ledger = wh.stage(plan_ledger(plan, src.details), "ledger")

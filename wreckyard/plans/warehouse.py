@@ -48,11 +48,12 @@ class Warehouse(TableSet):
     # -- setup -----------------------------------------------------------------
     @classmethod
     def import_tables(cls, source: TableSet, root: str) -> Warehouse:
-        """Copy stored tables into the warehouse layout under ``root``.
+        """One-time migration of stored tables into the warehouse layout under ``root``.
 
-        Facts gain the ``kill_month`` partition column; attacker rows take their
-        kill's month through a join on ``killmail_id`` (rows of unknown kills land
-        in the null partition).
+        Dimensions are copied as they are. Facts gain the ``kill_month`` partition
+        column; attacker rows take their kill's month through a join on
+        ``killmail_id`` (rows of unknown kills land in the null partition). Jobs
+        then append to and rewrite the warehouse in place.
         """
         wh = cls(source.spark, root)
         for name in ("systems", "ship_types", "ships", "pilots", "corporations"):

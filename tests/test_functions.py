@@ -50,3 +50,12 @@ def test_period_label(spark):
     )
     got = [r.p for r in df.select(period_label(F.col("a"), F.col("b")).alias("p")).collect()]
     assert got == ["2025-01-01 à 2025-01-03", "N/A"]
+
+
+def test_lookup_by_name_is_exact(spark):
+    from wreckyard.plans.warehouse import lookup_by_name
+
+    dim = spark.createDataFrame([(1, "Alpha"), (2, "alpha"), (3, " Alpha"), (4, "Beta")], "id bigint, name string")
+    names = spark.createDataFrame([("Alpha",), ("Alpha",), (None,), ("Gamma",)], "name string")
+    assert sorted(r.id for r in lookup_by_name(dim, names).collect()) == [1]
+    assert sorted(r.id for r in lookup_by_name(dim, ["alpha", "Beta"]).collect()) == [2, 4]

@@ -201,8 +201,10 @@ def apply_ingest(wh: Warehouse, plan: IngestPlan, loaded_at: dt.datetime | None
     months = accepted.select("killmail_id", month_label(F.col("kill_datetime")).alias(schemas.MONTH_PARTITION))
     stored_facts = wh.read("killmails").select("killmail_id")
     stored_attackers = wh.read("killmail_attackers").select("killmail_id").distinct()
-    pilot_ids = wh.ids_by_name("pilots")
-    corp_ids = wh.ids_by_name("corporations")
+    pilot_ids = wh.ids_by_name("pilots", accepted.select(F.col("victim_name").alias("name")).unionByName(
+        attackers.select(F.col("pilot_name").alias("name"))))
+    corp_ids = wh.ids_by_name("corporations", accepted.select(F.col("victim_corporation_name").alias("name")).unionByName(
+        attackers.select(F.col("corporation_name").alias("name"))))
 
     attacker_rows = (
         attackers.join(months, "killmail_id")

@@ -122,7 +122,26 @@ class Warehouse(TableSet):
         self.append(dimension, staged)
         return staged
 
-    def ids_by_name(self, dimension: str) -> DataFrame:
-        """``name, id`` of a dimension, read fresh."""
+    def ids_by_name(self, dimension: str, names: DataFrame | None = None) -> DataFrame:
+        """``name, id`` of a dimension, read fresh.
+
+        With ``names`` (a frame with a ``name`` column), only members with those
+        exact names are returned (see :func:`lookup_by_name`), so a batch joins
+        the few members it needs rather than the whole growing dimension.
+        """
         key, label = DIMENSIONS[dimension]
-        return self.read(dimension).select(F.col(label).alias("name"), F.col(key).alias("id"))
+        members = self.read(dimension).select(F.col(label).alias("name"), F.col(key).alias("id"))
+        return members if names is None else lookup_by_name(members, names)
+
+
+def lookup_by_name(dimension: DataFrame, names: DataFrame | list[str], column: str = "name") -> DataFrame:
+    """Dimension rows whose ``column`` equals one of ``names`` exactly (case and spaces matter).
+
+    A list of names becomes an ``IN`` filter that reaches the Parquet scan; a frame
+    of names is a left semi-join on its distinct names, which Spark broadcasts
+    when the name set is measured small and shuffles otherwise.
+    """
+    if isinstance(names, list):
+        return dimension.where(F.col(column).isin(names))
+    wanted = names.select(F.col("name").alias(column)).where(F.col(column).isNotNull()).distinct()
+    return dimension.join(wanted, column, "left_semi")

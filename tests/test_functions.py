@@ -59,3 +59,24 @@ def test_lookup_by_name_is_exact(spark):
     names = spark.createDataFrame([("Alpha",), ("Alpha",), (None,), ("Gamma",)], "name string")
     assert sorted(r.id for r in lookup_by_name(dim, names).collect()) == [1]
     assert sorted(r.id for r in lookup_by_name(dim, ["alpha", "Beta"]).collect()) == [2, 4]
+
+
+def test_wall_clock_ignores_the_process_time_zone(spark):
+    import os
+    import time
+
+    from wreckyard.functions import wall_clock
+
+    moment = dt.datetime(2025, 3, 26, 0, 0)
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        got = spark.range(1).select(wall_clock(moment).alias("t")).first().t
+    finally:
+        if old is None:
+            os.environ.pop("TZ")
+        else:
+            os.environ["TZ"] = old
+        time.tzset()
+    assert got == moment

@@ -8,6 +8,7 @@ from wreckyard.functions.formats import (
     parse_event_time,
     period_label,
     round_half_up,
+    wall_clock,
 )
 from wreckyard.functions.series import chart_series
 
@@ -20,4 +21,5 @@ __all__ = [
     "parse_event_time",
     "period_label",
     "round_half_up",
+    "wall_clock",
 ]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,3 +78,15 @@ def period_label(first: Column, last: Column) -> Column:
 def round_half_up(value: Column, scale: int, precision: int = 20) -> Column:
     """Decimal rounding half away from zero to ``scale`` places, typed DECIMAL(precision, scale)."""
     return F.round(value, scale).cast(f"decimal({precision},{scale})")
+
+
+def wall_clock(value: dt.datetime | dt.date | None) -> Column:
+    """A zone-less timestamp literal of a naive date or date-time.
+
+    Built from its ISO text, so the literal means the same wall-clock time whatever
+    the time zone of the Python process or the session.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
+    return F.lit(text).cast("timestamp_ntz")

@@ -21,6 +21,7 @@ from wreckyard.functions import (
     isk_label,
     month_label,
     period_label,
+    wall_clock,
 )
 from wreckyard.sources import read_roster, roster_aliases
 
@@ -76,7 +77,7 @@ def ship_losses(
         "value", "victim_corporation_id",
     )
     if since is not None:
-        facts = facts.where(F.col("kill_datetime") >= F.lit(since).cast("timestamp_ntz"))
+        facts = facts.where(F.col("kill_datetime") >= wall_clock(since))
     return (
         facts.join(typed_ships.select("ship_id"), "ship_id")
         .join(home, "victim_corporation_id")

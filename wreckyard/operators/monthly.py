@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wreckyard import schemas
-from wreckyard.functions import isk_label, month_label
+from wreckyard.functions import isk_label, month_label, wall_clock
 
 KILL, LOSS = "KILL", "LOSS"
 
@@ -33,7 +33,7 @@ def month_facts(killmails: DataFrame, year: int, month: int) -> DataFrame:
     """Facts of one calendar month, by a range predicate that reaches the Parquet scan."""
     start, end = month_range(year, month)
     ts = F.col("kill_datetime")
-    cond = (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
+    cond = (ts >= wall_clock(start)) & (ts < wall_clock(end))
     if schemas.MONTH_PARTITION in killmails.columns:
         cond = cond & (F.col(schemas.MONTH_PARTITION) == F.lit(f"{year:04d}-{month:02d}"))
     return killmails.where(cond)

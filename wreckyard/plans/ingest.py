@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckyard import defaults, schemas
-from wreckyard.functions import month_label
+from wreckyard.functions import month_label, wall_clock
 from wreckyard.operators import feed as feed_ops
 from wreckyard.operators.names import (
     CHARACTER,
@@ -109,7 +109,7 @@ def plan_entries(
     flat = flatten_details(docs.withColumnRenamed("first_landed_at", "landed_at")).drop("first_landed_at")
     paired = unknown.join(flat, DETAIL_KEY)
     if floor is not None:
-        below = F.col("kill_datetime") < F.lit(floor).cast("timestamp_ntz")
+        below = F.col("kill_datetime") < wall_clock(floor)
         paired = paired.withColumn("reason", F.when(F.col("reason").isNull() & below, F.lit(BELOW_FLOOR)).otherwise(F.col("reason")))
     good = paired.where(F.col("reason").isNull())
     if blocking:
@@ -237,7 +237,7 @@ def apply_ingest(wh: Warehouse, plan: IngestPlan, loaded_at: dt.datetime | None
               "victim_corporation_name", "left")
         .select(
             "killmail_id", "kill_hash", "kill_datetime", "system_id", "pilot_id", "ship_id", "value", "kill_type",
-            F.lit(loaded_at).cast("timestamp_ntz").alias("created_at"),
+            wall_clock(loaded_at).alias("created_at"),
             "victim_corporation_id",
             month_label(F.col("kill_datetime")).alias(schemas.MONTH_PARTITION),
         )
@@ -253,7 +253,7 @@ def record_rejects(plan: IngestPlan, at: dt.datetime) -> DataFrame:
     cols = ["run_id", "corporation_id", "page", "pos", "killmail_id", "kill_hash", "reason"]
     return plan.rejected_entries.select(*cols).unionByName(
         plan.paired.where(F.col("reason").isNotNull()).select(*cols)
-    ).withColumn("recorded_at", F.lit(at).cast("timestamp_ntz"))
+    ).withColumn("recorded_at", wall_clock(at))
 
 
 def merge_ships(wh: Warehouse, seen: DataFrame) -> DataFrame:
@@ -372,7 +372,7 @@ def early_stop_entries(plan: IngestPlan, watermark: dt.datetime | None) -> DataF
         .withColumn("_clash", F.lit(True))
     )
     times = plan.paired.select(*keys, F.col("kill_datetime").alias("_detail_time"))
-    wm = F.lit(watermark).cast("timestamp_ntz")
+    wm = wall_clock(watermark)
     flagged = (
         entries.join(loads, keys, "left")
         .join(clashes, keys, "left")
@@ -505,7 +505,7 @@ def parse_event_time_col():
 
 def write_ledger(wh: Warehouse, ledger: DataFrame, processed_at: dt.datetime) -> DataFrame:
     """Merge outcomes into the ``killmail_tracker`` table, keeping the latest per id."""
-    new = ledger.withColumn("processed_at", F.lit(processed_at).cast("timestamp_ntz")).select(
+    new = ledger.withColumn("processed_at", wall_clock(processed_at)).select(
         *schemas.KILLMAIL_TRACKER.fieldNames()
     )
     merged = new

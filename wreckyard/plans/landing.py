@@ -17,7 +17,7 @@ from wreckyard.sources import (
     read_catalog as _read_catalog,
     read_feed as _read_feed,
 )
-from wreckyard.functions import parse_event_time
+from wreckyard.functions import parse_event_time, wall_clock
 from wreckyard.sources.details import DETAIL_KEY
 
 
@@ -158,7 +158,7 @@ def late_entries(spark: SparkSession, path: str) -> DataFrame:
         .groupBy(*DETAIL_KEY)
         .agg(F.min_by("kill_datetime", F.struct("landed_at", "kill_datetime")).alias("kill_datetime"))
     )
-    wm = F.lit(watermark).cast("timestamp_ntz")
+    wm = wall_clock(watermark)
     return (
         carried.join(timed, DETAIL_KEY)
         .where(F.col("kill_datetime") <= wm)

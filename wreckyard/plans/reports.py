@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckyard import defaults
-from wreckyard.functions import chart_series
+from wreckyard.functions import chart_series, wall_clock
 from wreckyard.operators import losses as loss_ops
 from wreckyard.operators import monthly as month_ops
 from wreckyard.plans.leaderboards import selected_losses
@@ -61,7 +61,7 @@ def write_report(
         _overwrite_period(tagged(series), f"{out}/charts.parquet")
         manifest_rows.extend((name, "chart") for name in charts)
     manifest = spark.createDataFrame(manifest_rows, "name string, type string").withColumn(
-        "published_at", F.lit(at).cast("timestamp_ntz")
+        "published_at", wall_clock(at)
     )
     _overwrite_period(tagged(manifest), f"{out}/manifest.parquet")
     return published(spark, out).where((F.col("kind") == kind) & (F.col("period") == period))
@@ -100,8 +100,8 @@ def loss_ranking_sections(
     base = selected_losses(t, ship).persist(StorageLevel.MEMORY_AND_DISK)
     roster = t.roster_lines
     all_time = loss_ops.player_losses(loss_ops.pilot_losses(base), roster)
-    recent_since = F.lit(loss_ops.window_start_days(as_of, days)).cast("timestamp_ntz")
-    trend_since = F.lit(loss_ops.window_start_months(as_of, months)).cast("timestamp_ntz")
+    recent_since = wall_clock(loss_ops.window_start_days(as_of, days))
+    trend_since = wall_clock(loss_ops.window_start_months(as_of, months))
     recent = loss_ops.player_losses(loss_ops.pilot_losses(base.where(F.col("kill_datetime") >= recent_since)), roster)
     monthly = loss_ops.pilot_losses_monthly(base.where(F.col("kill_datetime") >= trend_since))
     top_all = loss_ops.top_players_all_time(all_time, k)

@@ -39,6 +39,7 @@ JOBS = {
     "system_activity_monthly": monthly.system_activity_monthly,
     "pilot_activity_monthly": monthly.pilot_activity_monthly,
     "isk_labels": monthly.isk_labels,
+    "loss_attackers_monthly": monthly.loss_attackers_monthly,
     "kill_details": diagnostics.kill_details,
     "time_bounds": diagnostics.time_bounds,
     "missing_attackers": diagnostics.missing_attackers,

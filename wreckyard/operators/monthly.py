@@ -253,6 +253,47 @@ def pilot_activity_monthly(
     )
 
 
+def loss_attackers_monthly(killmails: DataFrame, attackers: DataFrame, corporations: DataFrame) -> DataFrame:
+    """Per attacker corporation and month: the stored losses it took part in.
+
+    ``losses`` counts distinct ``LOSS`` killmails with at least one attacker row of
+    the corporation, ``final_blows`` those where one of its rows landed the final
+    blow, ``pilots`` its distinct characters involved and ``lost_value`` the summed
+    value of those killmails, each counted once however many of its pilots were
+    there. Rows without a known corporation are left out. Every step is a grouped
+    aggregation with a map-side partial step, so a corporation present on a large
+    share of losses does not gather its rows into one task.
+    """
+    losses = killmails.where(F.col("kill_type") == LOSS).select(
+        "killmail_id", "value", month_label(F.col("kill_datetime")).alias("month")
+    )
+    named = corporations.select(F.col("corporation_id").alias("attacker_corporation_id"), "corporation_name")
+    rows = (
+        attackers.select("killmail_id", "attacker_corporation_id", "pilot_id", "final_blow")
+        .join(named, "attacker_corporation_id")
+        .join(losses.select("killmail_id", "month"), "killmail_id")
+    )
+    per_kill = (
+        rows.groupBy("corporation_name", "killmail_id")
+        .agg(F.max(F.coalesce(F.col("final_blow"), F.lit(False))).alias("fb"))
+        .join(losses, "killmail_id")
+    )
+    counted = per_kill.groupBy("corporation_name", "month").agg(
+        F.count("*").alias("losses"),
+        F.count_if("fb").alias("final_blows"),
+        F.sum("value").cast(schemas.SUM_VALUE).alias("lost_value"),
+    )
+    pilots = (
+        rows.where(F.col("pilot_id").isNotNull())
+        .groupBy("corporation_name", "month")
+        .agg(F.count_distinct("pilot_id").alias("pilots"))
+    )
+    return counted.join(pilots, ["corporation_name", "month"], "left").select(
+        "corporation_name", "month", "losses", "final_blows",
+        F.coalesce(F.col("pilots"), F.lit(0)).cast("bigint").alias("pilots"), "lost_value",
+    )
+
+
 def monthly_active_pilots(killmails: DataFrame, attackers: DataFrame, pilots: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct characters per month: attackers and named victims together.
 

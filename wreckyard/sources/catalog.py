@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckyard import schemas
+
 
 def read_catalog(catalog: DataFrame) -> DataFrame:
     """One row per (kind, id): the row with the latest ``fetched_at``.
@@ -32,3 +34,12 @@ def latest_catalog(catalog: DataFrame, kind: str) -> DataFrame:
         read_catalog(catalog.where(F.col("kind") == kind))
         .select("id", "name", "group_id")
     )
+
+
+def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
+    """Landed lookup answers (JSON lines with the ``catalog`` fields) in the ``catalog`` shape.
+
+    Fields of the wrong JSON type read as null; a line without ``kind`` or ``id``
+    is dropped later by :func:`read_catalog`.
+    """
+    return spark.read.schema(schemas.CATALOG).option("mode", "PERMISSIVE").json(path)

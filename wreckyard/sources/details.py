@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckyard import schemas
 from wreckyard.functions import parse_event_time
 
 DETAIL_KEY = ["killmail_id", "kill_hash"]
@@ -90,3 +91,39 @@ def explode_attackers(details: DataFrame) -> DataFrame:
         F.coalesce(F.col("a.final_blow"), F.lit(False)).alias("final_blow"),
         F.coalesce(F.col("a.damage_done"), F.lit(0).cast("decimal(20,2)")).alias("damage_done"),
     )
+
+
+CORRUPT = "_corrupt_record"
+
+
+def read_details_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Landed detail documents (JSON lines) to ``(details, corrupt)``.
+
+    Each line is one document with the ``details`` fields except ``landed_at``,
+    which is the file's modification time. The schema is declared, never sampled.
+    Lines that are not valid JSON, or whose fields have the wrong JSON type, are
+    kept whole in ``corrupt`` (``file``, ``killmail_id`` when it could be read,
+    ``line``) for quarantine instead of failing the read or vanishing.
+    """
+    fields = [f for f in schemas.DETAILS.fields if f.name != "landed_at"]
+    schema = schemas.T.StructType([*fields, schemas.T.StructField(CORRUPT, schemas.T.StringType())])
+    raw = (
+        spark.read.schema(schema)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .json(path)
+        .select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        )
+    )
+    # The parse is saved once to the shared checkpoint folder: Spark answers a
+    # query on the corrupt-record column only from saved parse results, and both
+    # outputs then read the saved rows instead of parsing the JSON twice.
+    raw = raw.checkpoint()
+    good = raw.where(F.col(CORRUPT).isNull()).select(*schemas.DETAILS.fieldNames())
+    bad = raw.where(F.col(CORRUPT).isNotNull()).select(
+        F.col("_file").alias("file"), "killmail_id", F.col(CORRUPT).alias("line")
+    )
+    return good, bad

@@ -9,7 +9,7 @@ first name on the last line of that player id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _EDGE_SPACE = r"^\s+|\s+$"
@@ -89,3 +89,15 @@ def roster_conflicts(roster_lines: DataFrame) -> DataFrame:
         .where(F.col("lines") >= 2)
     )
 
+
+
+def read_roster_text(spark: SparkSession, path: str) -> DataFrame:
+    """A roster text file to the ``roster_lines`` shape: ``line_no, line``.
+
+    Line numbers only need to follow file order, which
+    ``monotonically_increasing_id`` does for one file (it grows with the
+    split's position in the file and the row's position within the split).
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )

@@ -1,6 +1,10 @@
-"""Jobs over a folder of tables, each callable as ``job(spark, path)``.
+"""Jobs over folders of tables.
 
-``path`` is a folder holding ``<table>.parquet`` for every table the job reads.
-Read-only jobs return a lazy DataFrame. Jobs that write take their output folder
-from the session's shared work root and return what they wrote, read back.
+Read-only jobs are ``job(spark, path)``: ``path`` is a folder holding
+``<table>.parquet`` for every table the job reads, and the job returns a lazy
+DataFrame. Jobs that load or repair the warehouse are
+``job(spark, landing, warehouse)``: they read landed inputs from ``landing`` and
+write the warehouse at ``warehouse`` in place. Report publishers write under the
+session's shared checkpoint folder. Every writing job returns what it wrote,
+read back.
 """

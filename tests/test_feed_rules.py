@@ -162,3 +162,16 @@ def test_feed_order_uses_fetch_time_first(spark):
     pages = spark.createDataFrame([a, b], schemas.FEED_PAGES)
     got = feed_ops.first_accepted(feed_ops.valid_entries(read_feed(pages))).select(F.col("kill_hash")).collect()
     assert [r.kill_hash for r in got] == ["a"]
+
+
+def test_home_corporation_by_name_then_by_entries(spark):
+    from wreckyard.operators.names import home_corporation_id
+
+    two = json.dumps([{"killmail_id": 1}, {"killmail_id": 2}])
+    one = json.dumps([{"killmail_id": 3}])
+    pages = pages_frame(spark, [(1, 7, 1, one), (1, 8, 1, two)])
+    catalog = spark.createDataFrame(
+        [("corporation", 7, "Home Co", None, T0), ("corporation", 9, "Home Co", None, T0)], schemas.CATALOG
+    )
+    assert home_corporation_id(pages, catalog, "Home Co") == 7
+    assert home_corporation_id(pages, catalog, "Nobody") == 8

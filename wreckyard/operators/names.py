@@ -121,22 +121,28 @@ def classify_kills(details: DataFrame, home_id: int) -> DataFrame:
 def home_corporation_id(feed_pages: DataFrame, catalog: DataFrame, name: str = defaults.HOME_CORPORATION) -> int:
     """Upstream id of the tracked corporation.
 
-    Among feed corporations, one whose catalog name is ``name`` wins; otherwise the
-    one with most feed entries. One aggregate row per feed corporation reaches the
-    driver, never the pages themselves.
+    The feed corporation whose catalog name is ``name`` wins; that needs only the
+    feed's corporation column and the catalog's corporation rows. Only when no
+    feed corporation, or more than one, carries the name are feed entries counted
+    (a JSON pass over the page bodies), and the one with most entries wins. One
+    aggregate row per feed corporation reaches the driver, never the pages.
     """
+    feed_corps = feed_pages.select("corporation_id").distinct()
+    titled = (
+        catalog.where((F.col("kind") == CORPORATION) & (F.col("name") == F.lit(name)))
+        .select(F.col("id").alias("corporation_id"))
+        .distinct()
+        .join(feed_corps, "corporation_id", "left_semi")
+    )
+    named = [int(r[0]) for r in titled.limit(2).collect()]
+    if len(named) == 1:
+        return named[0]
     entries = feed_pages.groupBy("corporation_id").agg(
         F.sum(F.coalesce(F.json_array_length("body"), F.lit(0))).alias("entries")
     )
-    titled = catalog.where((F.col("kind") == CORPORATION) & (F.col("name") == F.lit(name))).select(
-        F.col("id").alias("corporation_id"), F.lit(1).alias("titled")
-    ).distinct()
-    best = (
-        entries.join(titled, "corporation_id", "left")
-        .orderBy(F.col("titled").desc_nulls_last(), F.col("entries").desc(), F.col("corporation_id"))
-        .select("corporation_id")
-        .first()
-    )
+    if named:
+        entries = entries.where(F.col("corporation_id").isin(named))
+    best = entries.orderBy(F.col("entries").desc(), F.col("corporation_id")).select("corporation_id").first()
     if best is None:
         raise ValueError("no feed pages: the home corporation cannot be determined")
     return int(best[0])

@@ -199,8 +199,17 @@ def apply_ingest(wh: Warehouse, plan: IngestPlan, loaded_at: dt.datetime | None
     ships = merge_ships(wh, accepted.select("ship_name", F.col("ship_type_name").alias("group_name"), "feed_seq"))
 
     months = accepted.select("killmail_id", month_label(F.col("kill_datetime")).alias(schemas.MONTH_PARTITION))
-    stored_facts = wh.read("killmails").select("killmail_id")
-    stored_attackers = wh.read("killmail_attackers").select("killmail_id").distinct()
+    # Replay guards: a batch kill already stored (by an earlier, interrupted run
+    # of this batch) lies in its own month partition, so only the batch's months
+    # are read. The month list is one short label per month.
+    batch_months = [r[0] for r in months.select(schemas.MONTH_PARTITION).distinct().collect()]
+    in_batch_months = F.col(schemas.MONTH_PARTITION).isin(batch_months)
+    stored_facts = wh.read("killmails").where(in_batch_months).select("killmail_id")
+    stored_attackers = (
+        wh.read("killmail_attackers").where(in_batch_months).select("killmail_id")
+        .join(accepted.select("killmail_id"), "killmail_id", "left_semi")
+        .distinct()
+    )
     pilot_ids = wh.ids_by_name("pilots", accepted.select(F.col("victim_name").alias("name")).unionByName(
         attackers.select(F.col("pilot_name").alias("name"))))
     corp_ids = wh.ids_by_name("corporations", accepted.select(F.col("victim_corporation_name").alias("name")).unionByName(

@@ -126,8 +126,18 @@ def plan_entries(
     return IngestPlan(entries, rejected, unknown, paired, resolved, attackers)
 
 
-def _current(catalog: DataFrame, kind: str) -> DataFrame:
-    return read_catalog(catalog.where(F.col("kind") == kind)).select("id", "name", "group_id")
+def _current(catalog: DataFrame, kind: str, ids: DataFrame | None = None) -> DataFrame:
+    """Current ``id, name, group_id`` of one kind.
+
+    With ``ids`` (a one-column frame of wanted ids), catalog rows are first
+    semi-joined to those ids, so picking the latest row per id aggregates only
+    the rows a batch needs, not the whole growing catalog.
+    """
+    rows = catalog.where(F.col("kind") == kind)
+    if ids is not None:
+        wanted = ids.select(F.col(ids.columns[0]).alias("id")).where(F.col("id").isNotNull()).distinct()
+        rows = rows.join(wanted, "id", "left_semi")
+    return read_catalog(rows).select("id", "name", "group_id")
 
 
 def resolve_accepted(accepted: DataFrame, catalog: DataFrame, home_id: int) -> DataFrame:
@@ -138,8 +148,10 @@ def resolve_accepted(accepted: DataFrame, catalog: DataFrame, home_id: int) -> D
     and shuffle-joins the rest (characters and corporations, which grow).
     """
     rows = lookup(accepted, "solar_system_id", _current(catalog, SYSTEM), "system_name")
-    rows = lookup(rows, "victim_character_id", _current(catalog, CHARACTER), "victim_name")
-    rows = lookup(rows, "victim_corporation_id", _current(catalog, CORPORATION), "victim_corporation_name")
+    rows = lookup(rows, "victim_character_id",
+                  _current(catalog, CHARACTER, accepted.select("victim_character_id")), "victim_name")
+    rows = lookup(rows, "victim_corporation_id",
+                  _current(catalog, CORPORATION, accepted.select("victim_corporation_id")), "victim_corporation_name")
     types = ship_type_names(accepted.select("ship_type_id").distinct(), catalog)
     rows = rows.join(types, "ship_type_id", "left").withColumnRenamed("group_name", "ship_type_name")
     return rows.select(
@@ -156,8 +168,8 @@ def resolve_accepted(accepted: DataFrame, catalog: DataFrame, home_id: int) -> D
 def resolve_attackers(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attacker rows of documents with pilot and corporation names (``Unknown`` on a miss)."""
     rows = explode_attackers(docs)
-    rows = lookup(rows, "character_id", _current(catalog, CHARACTER), "pilot_name")
-    rows = lookup(rows, "corporation_id", _current(catalog, CORPORATION), "corporation_name")
+    rows = lookup(rows, "character_id", _current(catalog, CHARACTER, rows.select("character_id")), "pilot_name")
+    rows = lookup(rows, "corporation_id", _current(catalog, CORPORATION, rows.select("corporation_id")), "corporation_name")
     return rows.select(
         "killmail_id", "attacker_pos", "pilot_name",
         F.col("character_id").isNotNull().alias("has_character"),

@@ -115,8 +115,11 @@ class Warehouse(TableSet):
         Matching is exact, case and white space included. Existing ids never change.
         """
         key, label = DIMENSIONS[dimension]
-        stored = self.read(dimension).select(F.col(label).alias("name"))
-        new = names.select("name").where(F.col("name").isNotNull()).distinct().join(stored, "name", "left_anti")
+        wanted = names.select("name").where(F.col("name").isNotNull()).distinct()
+        # The dimension is first narrowed to the batch's names, so the anti-join
+        # works on a handful of rows however large the dimension has grown.
+        stored = lookup_by_name(self.read(dimension).select(F.col(label).alias("name")), wanted)
+        new = wanted.join(stored, "name", "left_anti")
         members = new.select(surrogate_key(F.lit(dimension), F.col("name")).alias(key), F.col("name").alias(label))
         staged = self.stage(members, dimension)
         self.append(dimension, staged)

@@ -14,29 +14,33 @@ def configure(spark: SparkSession) -> SparkSession:
     Event times are UTC wall-clock values, so the session time zone is pinned to UTC.
     Adaptive execution re-plans joins from runtime sizes and splits skewed partitions:
     one system holds a tenth of all kills and unnamed attackers share one key.
+    The checkpoint folder is made known to the context, since jobs cut lineage
+    with ``DataFrame.checkpoint``.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    work_root(spark)
     return spark
 
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only when
-    neither is set, as in a bare local session, a fresh local folder is created and
-    registered, so that ``DataFrame.checkpoint`` works too.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only a
+    local-mode session with neither set gets a fresh local folder, registered so
+    that ``DataFrame.checkpoint`` works; on a cluster a machine-local folder would
+    be lost with its executor, so a missing setting is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="wreckyard-")
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -349,6 +349,22 @@ def ingest_rescan_attackers(spark: SparkSession, landing: str, warehouse: str) -
     return run_ingest(src, wh).attackers.select(*ATTACKER_COLUMNS)
 
 
+def ingest_rejects(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+    """Run the rescan and return the quarantine rows it recorded.
+
+    One row per rejected feed element of the pages read (with the validation
+    reason) and per unknown entry whose document failed (with the document's
+    reason): ``run_id, corporation_id, page, pos, killmail_id, kill_hash, reason``.
+    """
+    src, wh = open_warehouse(spark, landing, warehouse)
+    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    plan = plan_ingest(src.feed_pages, src.details, src.catalog, wh.read("killmails"), home_id_of(src))
+    apply_ingest(wh, plan, at)
+    return wh.read("ingest_rejects").where(F.col("recorded_at") == wall_clock(at)).select(
+        "run_id", "corporation_id", "page", "pos", "killmail_id", "kill_hash", "reason"
+    )
+
+
 def ingest_historical(
     spark: SparkSession, landing: str, warehouse: str, floor: dt.datetime = defaults.HISTORICAL_FLOOR
 ) -> DataFrame:

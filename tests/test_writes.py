@@ -101,3 +101,26 @@ def test_publishing_a_period_again_replaces_it(spark, folder):
     periods = [r.period for r in catalog]
     assert periods == sorted(periods, reverse=True)
     assert all(r.label == r.period[:7] for r in catalog)
+
+
+def test_leaderboard_report_republishes_in_place(spark, folder):
+    t = TableSet(spark, folder)
+    out = new_run_folder(spark, "leaderboard-test")
+    first = reports.publish_loss_ranking(t, out)
+    again = reports.publish_loss_ranking(t, out)
+    names = sorted((r.name, r.type) for r in again.collect())
+    assert names == sorted((r.name, r.type) for r in first.collect())
+    assert names == [
+        ("ranking_totals", "section"), ("top_30d", "chart"), ("top_all_time", "chart"),
+        ("top_players_30d", "section"), ("top_players_all_time", "section"), ("top_players_trend", "section"),
+    ]
+    top = spark.read.parquet(f"{out}/top_players_all_time.parquet")
+    assert top.count() == leaderboards_top(spark, folder).count()
+    charts = spark.read.parquet(f"{out}/charts.parquet").collect()
+    assert sorted(r.chart for r in charts) == ["top_30d", "top_all_time"]
+
+
+def leaderboards_top(spark, folder):
+    from wreckyard.plans import leaderboards
+
+    return leaderboards.top_players_all_time(spark, folder)

@@ -64,7 +64,9 @@ def write_report(
         "published_at", wall_clock(at)
     )
     _overwrite_period(tagged(manifest), f"{out}/manifest.parquet")
-    return published(spark, out).where((F.col("kind") == kind) & (F.col("period") == period))
+    # The rows just written, not a reader over the folder: a later republish of
+    # this period replaces those files.
+    return tagged(manifest)
 
 
 def published(spark: SparkSession, out: str) -> DataFrame:

@@ -22,7 +22,7 @@ from wreckyard.llm.texts import documents, unused_name
 FRAME_SLOTS = 1000
 #: Characters in a block, and documents that one task puts in order.
 BLOCK_CHARS = 100_000
-RUN_CHARS = 64_000_000
+RUN_CHARS = 8_000_000
 #: The exponent that evens out source sizes when no weights are given.
 TEMPER = 0.5
 

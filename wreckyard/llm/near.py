@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckyard.llm.components import connected_components
@@ -26,9 +26,8 @@ SIMILAR_PERCENT = 75
 REGISTERS, BANDS, BAND_REGISTERS = 256, 32, 4
 #: Base of the registers' logarithmic scale, and the rate of the exponential values.
 BASE, RATE = 1.05, 20.0
-#: Estimates may fall short of the similarity by four standard errors; unequal bits of two sketches likewise.
+#: Estimates may fall short of the similarity by four standard errors.
 LIKELY = SIMILAR_PERCENT / 100 - 0.11
-UNEQUAL_BITS = 54
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _random = np.random.default_rng(5)
@@ -63,25 +62,24 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """For each document: size and digest of its set, its band keys, registers and their lowest bits."""
+    """For each document: size and digest of its set, its band keys and registers."""
 
     def work(texts):
-        out = [], [], [], [], []
+        out = [], [], [], []
         for text in texts:
             elements = shingles(text)
-            values = len(elements), xxhash.xxh3_128_digest(elements.tobytes()), [], b"", []
+            values = len(elements), xxhash.xxh3_128_digest(elements.tobytes()), [], b""
             if len(elements):
                 registers = sketch(elements)
                 bands = registers[: BANDS * BAND_REGISTERS].reshape(BANDS, -1)
                 keys = [xxhash.xxh3_64_intdigest(b.tobytes(), i) for i, b in enumerate(bands)]
-                bits = np.packbits((registers & 1).astype(np.uint8)).view(np.int64)
-                values = *values[:2], np.array(keys, np.uint64).view(np.int64).tolist(), registers.tobytes(), bits.tolist()
+                values = *values[:2], np.array(keys, np.uint64).view(np.int64).tolist(), registers.tobytes()
             for column, value in zip(out, values, strict=True):
                 column.append(value)
         return out
 
     ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return map_texts(ids, ["doc_id"], "text", lambda: work, "n_shingles long, content binary, bands array<long>, registers binary, bits array<long>", binary=True)
+    return map_texts(ids, ["doc_id"], "text", lambda: work, "n_shingles long, content binary, bands array<long>, registers binary", binary=True)
 
 
 def likely_similarity(ahead: np.ndarray, behind: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -113,22 +111,37 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(estimate, "a long, b long, likely double")
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs that are similar enough by their full sets."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, shingles) of the documents in ``ids``, read from their texts again."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
     as_set = lambda: lambda texts: [[shingles(t).view(np.int64).tolist() for t in texts]]
-    # Repeated ids would repeat links only.
-    sets = map_texts(texts, ["doc_id"], "text", as_set, "shingles array<long>", binary=True).checkpoint()
+    return map_texts(texts, ["doc_id"], "text", as_set, "shingles array<long>", binary=True).checkpoint()
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that are similar enough by their full sets."""
     sides = [sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}")) for s in ("a", "b")]
     both = pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * shared >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
 
-def _differ(a: str, b: str) -> Column:
-    """How many of the sketches' lowest bits differ."""
-    return sum((F.bit_count(F.col(f"{a}_{i}").bitwiseXOR(F.col(f"{b}_{i}"))) for i in range(REGISTERS // 64)), F.lit(0))
+def pairs_apart(sets: DataFrame, component: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different components whose sets can be similar enough.
+
+    With shingles in one order, rarest first, the first one that two sets share is followed
+    in both by at least the rest of their intersection. Only pairs for which that leaves
+    room for a link meet, so the shingles that a whole group shares bring few together.
+    """
+    each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("owners"), F.desc("shingle"))
+    early = each.join(shared, "shingle").withColumn("room", F.row_number().over(common_first)).where(100 * F.col("room") >= SIMILAR_PERCENT * F.col("n"))
+    early = early.join(component, "doc_id").select("shingle", "doc_id", "n", "room", "component")
+    a, b = early.alias("a"), early.alias("b")
+    room = F.least("a.room", "b.room")
+    could = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & (100 * room >= SIMILAR_PERCENT * (F.col("a.n") + F.col("b.n") - room))
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & could).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -139,9 +152,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     that repeat an id belong together and are all kept or all dropped.
 
     Equal sets are one node. Within each bucket of equal bands every member first meets
-    one star, drawn anew for each bucket, and confirmed links make components. Only
-    members of a bucket that these leave apart are then compared in pairs, so a large
-    group of near copies costs few comparisons, and no link is left out.
+    one star, drawn anew for each bucket, and confirmed links make components. Members of
+    buckets that these leave apart are then joined on their rarest shingles, which finds
+    every remaining link without comparing a large group of near copies in pairs.
     """
     sketches = sketch_texts(docs).checkpoint()
     nodes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"))
@@ -154,23 +167,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     stars = stars.select("band", F.col("first").bitwiseXOR(order).alias("star"))
     members = banded.join(stars, "band").checkpoint()
     met = members.where("doc_id <> star").select(F.col("doc_id").alias("a"), F.col("star").alias("b")).distinct()
-    best = likely_pairs(met, distinct).groupBy("a").agg(F.max_by("b", "likely").alias("b")).checkpoint()
-    links = confirmed_links(best, docs).checkpoint()
+    likely = likely_pairs(met, distinct).checkpoint()
+    sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
+    best = likely.groupBy("a").agg(F.max_by("b", "likely").alias("b"))
+    links = confirmed_links(best, sets).checkpoint()
+    # The other stars matter only where the likeliest one has left a document apart.
+    joined = connected_components(links)
+    sides = [joined.select(F.col("node").alias(s), F.col("component").alias(f"component_{s}")) for s in ("a", "b")]
+    others = likely.join(sides[0], "a", "left").join(sides[1], "b", "left")
+    others = others.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+    links = links.unionByName(confirmed_links(others, sets)).checkpoint()
     joined = connected_components(links)
 
     parts = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = parts.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    bits = distinct.select("doc_id", "n_shingles", *(F.col("bits")[i].alias(f"bits_{i}") for i in range(REGISTERS // 64)))
-    rest = parts.join(apart, "band", "left_semi").join(bits, "doc_id").checkpoint()
-    sides = [rest.select("band", *(F.col(c).alias(f"{s}_{c.removeprefix('bits_')}") for c in rest.columns if c != "band")) for s in ("a", "b")]
-    size_a, size_b = F.col("a_n_shingles"), F.col("b_n_shingles")
-    could = (
-        (F.col("a_doc_id") < F.col("b_doc_id")) & (F.col("a_component") != F.col("b_component")) & (_differ("a", "b") <= UNEQUAL_BITS)
-        & (100 * size_a >= SIMILAR_PERCENT * size_b) & (100 * size_b >= SIMILAR_PERCENT * size_a)
-    )
-    left = sides[0].join(sides[1].withColumnRenamed("band", "b_band"), (F.col("band") == F.col("b_band")) & could)
-    left = likely_pairs(left.select(F.col("a_doc_id").alias("a"), F.col("b_doc_id").alias("b")).distinct(), distinct).checkpoint()
-    links = links.unionByName(confirmed_links(left, docs))
+    rest = parts.join(apart, "band", "left_semi").select("doc_id", "component").distinct().checkpoint()
+    sets = full_sets(rest.select("doc_id"), docs)
+    left = pairs_apart(sets, rest).checkpoint()
+    links = links.unionByName(confirmed_links(left, sets))
 
     groups = connected_components(links).withColumnRenamed("component", "group")
     component = nodes.join(groups, "node", "left").select("content", F.coalesce("group", "node").alias("component_id"))

@@ -164,14 +164,38 @@ def test_feed_order_uses_fetch_time_first(spark):
     assert [r.kill_hash for r in got] == ["a"]
 
 
-def test_home_corporation_by_name_then_by_entries(spark):
+def test_home_corporation_by_latest_name(spark):
     from wreckyard.operators.names import home_corporation_id
 
-    two = json.dumps([{"killmail_id": 1}, {"killmail_id": 2}])
-    one = json.dumps([{"killmail_id": 3}])
-    pages = pages_frame(spark, [(1, 7, 1, one), (1, 8, 1, two)])
-    catalog = spark.createDataFrame(
-        [("corporation", 7, "Home Co", None, T0), ("corporation", 9, "Home Co", None, T0)], schemas.CATALOG
-    )
+    pages = pages_frame(spark, [(1, 7, 1, "[]"), (1, 8, 1, "[]")])
+    later = T0 + dt.timedelta(days=1)
+    rows = [(7, "Home Co", T0), (9, "Home Co", T0), (8, "Home Co", T0), (8, "Renamed", later)]
+    catalog = spark.createDataFrame([("corporation", i, name, None, at) for i, name, at in rows], schemas.CATALOG)
     assert home_corporation_id(pages, catalog, "Home Co") == 7
-    assert home_corporation_id(pages, catalog, "Nobody") == 8
+    with pytest.raises(ValueError):
+        home_corporation_id(pages, catalog, "Nobody")
+
+
+def test_pages_may_start_with_any_white_space_and_hold_null(spark):
+    entry = {"killmail_id": 1, "zkb": {"hash": "a", "totalValue": 1}}
+    pages = pages_frame(spark, [(1, 7, 1, "\n\t" + json.dumps([entry, None]))])
+    got = feed_ops.validate_feed(read_feed(pages)).orderBy("pos").collect()
+    assert [(r.is_object, r.reason) for r in got] == [(True, None), (False, "not_object")]
+
+
+def test_stats_of_no_pages_have_a_total_row(spark):
+    pages = spark.createDataFrame([], schemas.FEED_PAGES)
+    stored = spark.createDataFrame([], schemas.KILLMAILS)
+    got = feed_ops.page_stats(feed_ops.limit_pages(pages, None), read_feed(pages), stored).collect()
+    assert [(r.page, r.valid, r.known, r.invalid) for r in got] == [(None, 0, 0, 0)]
+
+
+def test_first_load_creates_the_warehouse(spark, data_root, tmp_path):
+    from wreckyard.plans import ingest
+    from wreckyard.sources import TableSet
+
+    src, wh = ingest.open_warehouse(spark, f"{data_root}/sf0.001", str(tmp_path / "new"))
+    assert isinstance(src, TableSet)
+    stored = ingest.run_ingest(src, wh).accepted.count()
+    assert stored > 0
+    assert wh.read("killmails").count() == stored

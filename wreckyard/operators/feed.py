@@ -163,8 +163,8 @@ def first_accepted(candidates: DataFrame, order: Column | None = None) -> DataFr
 def page_stats(pages: DataFrame, elements: DataFrame, killmails: DataFrame) -> DataFrame:
     """Per read page: valid, known and invalid element counts, plus a total row.
 
-    Error pages (position 0) count nothing. Grouping sets give the per-page rows
-    and the grand total from one aggregation.
+    Error pages (position 0) count nothing. The total row has null keys and is there
+    even if no page was read.
     """
     entries = entries_of_pages(elements.where(F.col("pos") > 0), pages)
     tagged = mark_known(validate_feed(entries), killmails)
@@ -177,9 +177,8 @@ def page_stats(pages: DataFrame, elements: DataFrame, killmails: DataFrame) -> D
         *FEED_KEY, "page",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("valid", "known", "invalid")],
     )
-    return filled.groupingSets([[*FEED_KEY, "page"], []], *FEED_KEY, "page").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("valid", "known", "invalid")]
-    )
+    total = filled.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("valid", "known", "invalid")])
+    return filled.unionByName(total, allowMissingColumns=True)
 
 
 def cut_at_known_run(entries: DataFrame, run_length: int = 3) -> DataFrame:

@@ -119,33 +119,22 @@ def classify_kills(details: DataFrame, home_id: int) -> DataFrame:
 
 
 def home_corporation_id(feed_pages: DataFrame, catalog: DataFrame, name: str = defaults.HOME_CORPORATION) -> int:
-    """Upstream id of the tracked corporation.
+    """Id of the feed corporation whose latest catalog name is ``name``.
 
-    The feed corporation whose catalog name is ``name`` wins; that needs only the
-    feed's corporation column and the catalog's corporation rows. Only when no
-    feed corporation, or more than one, carries the name are feed entries counted
-    (a JSON pass over the page bodies), and the one with most entries wins. One
-    aggregate row per feed corporation reaches the driver, never the pages.
+    It decides which deaths are losses, so a name that fits none or several of the feed's
+    corporations is an error. At most two ids reach the driver.
     """
-    feed_corps = feed_pages.select("corporation_id").distinct()
-    titled = (
-        catalog.where((F.col("kind") == CORPORATION) & (F.col("name") == F.lit(name)))
-        .select(F.col("id").alias("corporation_id"))
-        .distinct()
-        .join(feed_corps, "corporation_id", "left_semi")
+    named = (
+        catalog.where((F.col("kind") == CORPORATION) & F.col("name").isNotNull())
+        .join(feed_pages.select(F.col("corporation_id").alias("id")).distinct(), "id", "left_semi")
+        .groupBy("id")
+        .agg(F.max_by("name", F.struct("fetched_at", "name")).alias("name"))
+        .where(F.col("name") == F.lit(name))
     )
-    named = [int(r[0]) for r in titled.limit(2).collect()]
-    if len(named) == 1:
-        return named[0]
-    entries = feed_pages.groupBy("corporation_id").agg(
-        F.sum(F.coalesce(F.json_array_length("body"), F.lit(0))).alias("entries")
-    )
-    if named:
-        entries = entries.where(F.col("corporation_id").isin(named))
-    best = entries.orderBy(F.col("entries").desc(), F.col("corporation_id")).select("corporation_id").first()
-    if best is None:
-        raise ValueError("no feed pages: the home corporation cannot be determined")
-    return int(best[0])
+    found = [int(r["id"]) for r in named.limit(2).collect()]
+    if len(found) != 1:
+        raise ValueError(f"{len(found) or 'no'} feed corporations are called {name!r}; one must be")
+    return found[0]
 
 
 def lookup(ids: DataFrame, id_col: str, catalog_kind: DataFrame, out: str) -> DataFrame:

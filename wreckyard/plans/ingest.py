@@ -74,7 +74,7 @@ def plan_ingest(
     catalog: DataFrame,
     killmails: DataFrame,
     home_id: int,
-    max_pages: int | None = defaults.MAX_FEED_PAGES,
+    max_pages: int | None = None,
     floor: dt.datetime | None = None,
 ) -> IngestPlan:
     """Plan a rescan: read pages, validate, drop known, pair, reject, accept first claims."""
@@ -330,7 +330,7 @@ def home_id_of(src: TableSet) -> int:
 
 
 def run_ingest(
-    src: TableSet, wh: Warehouse, max_pages: int | None = defaults.MAX_FEED_PAGES, floor: dt.datetime | None = None
+    src: TableSet, wh: Warehouse, max_pages: int | None = None, floor: dt.datetime | None = None
 ) -> IngestResult:
     """Plan against the warehouse's facts and apply the plan."""
     plan = plan_ingest(src.feed_pages, src.details, src.catalog, wh.read("killmails"), home_id_of(src), max_pages, floor)
@@ -340,13 +340,13 @@ def run_ingest(
 def ingest_rescan(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Load new feed entries (pages 1..10 per run and corporation); returns the stored kills."""
     src, wh = open_warehouse(spark, landing, warehouse)
-    return run_ingest(src, wh).accepted.select(*ACCEPTED_COLUMNS)
+    return run_ingest(src, wh, defaults.MAX_FEED_PAGES).accepted.select(*ACCEPTED_COLUMNS)
 
 
 def ingest_rescan_attackers(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Attacker rows that the rescan writes for the kills it stores."""
     src, wh = open_warehouse(spark, landing, warehouse)
-    return run_ingest(src, wh).attackers.select(*ATTACKER_COLUMNS)
+    return run_ingest(src, wh, defaults.MAX_FEED_PAGES).attackers.select(*ATTACKER_COLUMNS)
 
 
 def ingest_rejects(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
@@ -376,13 +376,13 @@ def ingest_historical(
 def upsert_dimensions(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """Dimension members the rescan creates: ``dimension, name``."""
     src, wh = open_warehouse(spark, landing, warehouse)
-    return run_ingest(src, wh).new_members.distinct()
+    return run_ingest(src, wh, defaults.MAX_FEED_PAGES).new_members.distinct()
 
 
 def upsert_ships(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
     """The ships dimension after the rescan: ``ship_name, type_name``."""
     src, wh = open_warehouse(spark, landing, warehouse)
-    return run_ingest(src, wh).ships.select("ship_name", "type_name")
+    return run_ingest(src, wh, defaults.MAX_FEED_PAGES).ships.select("ship_name", "type_name")
 
 
 # -- early stop ----------------------------------------------------------------
@@ -438,7 +438,7 @@ def default_watermark(killmails: DataFrame, now: dt.datetime) -> dt.datetime:
 
 def plan_since_watermark(
     feed_pages: DataFrame, details: DataFrame, catalog: DataFrame, killmails: DataFrame, home_id: int,
-    watermark: dt.datetime, max_pages: int = defaults.MAX_FEED_PAGES,
+    watermark: dt.datetime, max_pages: int | None = None,
 ) -> IngestPlan:
     """The rescan plan restricted to entries an early-stop poller reaches."""
     plan = plan_ingest(feed_pages, details, catalog, killmails, home_id, max_pages)

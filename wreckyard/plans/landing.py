@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckyard import defaults
 from wreckyard.operators import feed as feed_ops
 from wreckyard.operators import names as name_ops
 from wreckyard.operators.warehouse import time_bounds
@@ -117,13 +118,13 @@ def attach_details(spark: SparkSession, path: str) -> DataFrame:
 
 def limit_pages(spark: SparkSession, path: str) -> DataFrame:
     """Pages the rescan reads."""
-    return feed_ops.limit_pages(_tables(spark, path).feed_pages, 10)
+    return feed_ops.limit_pages(_tables(spark, path).feed_pages, defaults.MAX_FEED_PAGES)
 
 
 def ingest_stats(spark: SparkSession, path: str) -> DataFrame:
     """Per page read by the rescan: valid, known and invalid counts, plus a total row."""
     t = _tables(spark, path)
-    pages = feed_ops.limit_pages(t.feed_pages, 10)
+    pages = feed_ops.limit_pages(t.feed_pages, defaults.MAX_FEED_PAGES)
     return feed_ops.page_stats(pages, _read_feed(t.feed_pages), t.killmails).select(
         "run_id", "corporation_id", "page", "valid", "known", "invalid"
     )

@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wreckyard import schemas
 from wreckyard.functions import month_label
 from wreckyard.sources import TableSet
+from wreckyard.sources.tables import is_missing
 
 DIMENSIONS = {
     "systems": ("system_id", "system_name"),
@@ -72,10 +75,19 @@ class Warehouse(TableSet):
     def has(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return False
         return True
 
+    def read(self, name: str) -> DataFrame:
+        """Scan one table; one that no job has written yet is empty."""
+        if name not in schemas.TABLES or self.has(name):
+            return super().read(name)
+        month = [T.StructField(schemas.MONTH_PARTITION, T.StringType())] if name in schemas.PARTITIONED else []
+        return self.spark.createDataFrame([], T.StructType([*schemas.TABLES[name].fields, *month]))
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows; facts are written into their month partitions."""
         writer = df.write.mode("append")

@@ -19,7 +19,8 @@ FEED_COLUMNS = (
 
 
 def _starts_with(text: Column, char: str) -> Column:
-    return F.substring(F.ltrim(text), 1, 1) == F.lit(char)
+    """Whether JSON text starts with ``char`` after its white space; false for null."""
+    return F.coalesce(F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1) == F.lit(char), F.lit(False))
 
 
 def _element_fields(elem: Column, is_object: Column) -> list[Column]:

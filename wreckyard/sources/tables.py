@@ -7,6 +7,7 @@ declared schema, so pruning and filter pushdown reach the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,11 @@ from pyspark.sql import types as T
 from wreckyard import schemas
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 class TableSet:
     """Named tables stored under one root folder."""
 

@@ -121,13 +121,13 @@ def full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
 def confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs that are similar enough by their full sets."""
     sides = [sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}")) for s in ("a", "b")]
-    both = pairs.select("a", "b").join(sides[0], "a").join(sides[1], "b")
+    both = pairs.join(sides[0], "a").join(sides[1], "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(100 * shared >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+    return both.where(100 * shared >= SIMILAR_PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select(*pairs.columns)
 
 
 def pairs_apart(sets: DataFrame, component: DataFrame) -> DataFrame:
-    """All pairs (a, b) of different components whose sets can be similar enough.
+    """All pairs (a, b) of different components whose sets can be similar enough, with both components.
 
     With shingles in one order, rarest first, the first one that two sets share is followed
     in both by at least the rest of their intersection. Only pairs for which that leaves
@@ -141,7 +141,9 @@ def pairs_apart(sets: DataFrame, component: DataFrame) -> DataFrame:
     a, b = early.alias("a"), early.alias("b")
     room = F.least("a.room", "b.room")
     could = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & (100 * room >= SIMILAR_PERCENT * (F.col("a.n") + F.col("b.n") - room))
-    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & could).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & could).select(
+        F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.component").alias("component_a"), F.col("b.component").alias("component_b")
+    ).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -169,25 +171,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = members.where("doc_id <> star").select(F.col("doc_id").alias("a"), F.col("star").alias("b")).distinct()
     likely = likely_pairs(met, distinct).checkpoint()
     sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
-    best = likely.groupBy("a").agg(F.max_by("b", "likely").alias("b"))
-    links = confirmed_links(best, sets).checkpoint()
-    # The other stars matter only where the likeliest one has left a document apart.
-    joined = connected_components(links)
-    sides = [joined.select(F.col("node").alias(s), F.col("component").alias(f"component_{s}")) for s in ("a", "b")]
-    others = likely.join(sides[0], "a", "left").join(sides[1], "b", "left")
-    others = others.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
-    links = links.unionByName(confirmed_links(others, sets)).checkpoint()
-    joined = connected_components(links)
+    joined = connected_components(confirmed_links(likely.select("a", "b"), sets)).checkpoint()
 
     parts = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = parts.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
     rest = parts.join(apart, "band", "left_semi").select("doc_id", "component").distinct().checkpoint()
     sets = full_sets(rest.select("doc_id"), docs)
-    left = pairs_apart(sets, rest).checkpoint()
-    links = links.unionByName(confirmed_links(left, sets))
+    left = confirmed_links(pairs_apart(sets, rest).checkpoint(), sets)
+    # What these links add is a graph of whole components, far smaller than that of the documents.
+    merged = connected_components(left.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 
-    groups = connected_components(links).withColumnRenamed("component", "group")
-    component = nodes.join(groups, "node", "left").select("content", F.coalesce("group", "node").alias("component_id"))
+    groups = nodes.join(joined, "node", "left").select("content", F.coalesce("component", "node").alias("component"))
+    groups = groups.join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")), "component", "left")
+    component = groups.select("content", F.coalesce("merged", "component").alias("component_id"))
     found = sketches.select("doc_id", "n_shingles", "content").join(component, "content", "left")
     found = found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

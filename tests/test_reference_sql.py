@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same
-from wreckyard.plans import diagnostics, landing, leaderboards, monthly
+from wreckyard.plans import diagnostics, landing, leaderboards, monthly, records
 from wreckyard.plans.sql import available, reference_sql
 
 SCALES = ("sf0.001", "sf0.01", "odd")
@@ -40,6 +40,8 @@ JOBS = {
     "pilot_activity_monthly": monthly.pilot_activity_monthly,
     "isk_labels": monthly.isk_labels,
     "loss_attackers_monthly": monthly.loss_attackers_monthly,
+    "battle_reports": records.battle_reports,
+    "player_scorecards": records.player_scorecards,
     "kill_details": diagnostics.kill_details,
     "time_bounds": diagnostics.time_bounds,
     "missing_attackers": diagnostics.missing_attackers,

@@ -30,6 +30,9 @@ TREND_MONTHS = 12
 TOP_SHIP_TYPES = 20
 TOP_PILOTS = 10
 
+# A longer pause between kills in one system ends an engagement.
+BATTLE_PAUSE_MINUTES = 60
+
 # The rescan ingest reads at most this many pages per run and corporation.
 MAX_FEED_PAGES = 10
 

@@ -32,7 +32,9 @@ def test_rescan_rerun_stores_nothing_new(spark, folder):
     src, wh = ingest.open_warehouse(spark, folder, writable_copy(spark, folder))
     first = ingest.run_ingest(src, wh).accepted.count()
     assert first > 0
+    rejects = wh.read("ingest_rejects").count()
     assert ingest.run_ingest(src, wh).accepted.count() == 0
+    assert wh.read("ingest_rejects").count() == rejects
     facts = wh.read("killmails")
     assert facts.count() == src.killmails.count() + first
     assert facts.groupBy("killmail_id").count().where("count > 1").count() == 0
@@ -111,7 +113,7 @@ def test_leaderboard_report_republishes_in_place(spark, folder):
     names = sorted((r.name, r.type) for r in again.collect())
     assert names == sorted((r.name, r.type) for r in first.collect())
     assert names == [
-        ("ranking_totals", "section"), ("top_30d", "chart"), ("top_all_time", "chart"),
+        ("chart_points", "section"), ("ranking_totals", "section"), ("top_30d", "chart"), ("top_all_time", "chart"),
         ("top_players_30d", "section"), ("top_players_all_time", "section"), ("top_players_trend", "section"),
     ]
     top = spark.read.parquet(f"{out}/top_players_all_time.parquet")
@@ -120,6 +122,19 @@ def test_leaderboard_report_republishes_in_place(spark, folder):
     assert sorted(r.chart for r in charts) == ["top_30d", "top_all_time"]
 
 
+def test_leaderboards_of_two_ships_lie_side_by_side(spark, folder):
+    out = new_run_folder(spark, "leaderboard-test")
+    both = {tuple(r) for r in reports.publish_leaderboards(spark, folder, out).collect()}
+    day = dt.date(2025, 3, 1)
+    reports.publish_leaderboards(spark, folder, out, ("Veyra",), day)
+    again = {tuple(r) for r in reports.publish_leaderboards(spark, folder, out, ("Veyra",)).collect()}
+    assert again == {r for r in both if r[0] == "Veyra"} and len(again) < len(both)
+    trend = [r for r in again if r[1] == "trend"]
+    assert {(r[3], r[5]) for r in trend} >= {(1, "2024-05"), (12, "2025-04")}
+    listed = [(r.ship_name, r.period) for r in reports.report_catalog(spark, out).collect()]
+    assert listed == [("Mobile Salvage Beacon", "2025-04-25"), ("Veyra", "2025-04-25"), ("Veyra", "2025-03-01")]
+
+
 def leaderboards_top(spark, folder):
     from wreckyard.plans import leaderboards
 

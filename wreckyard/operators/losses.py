@@ -232,6 +232,11 @@ def trend_months(as_of: dt.date, months: int) -> list[str]:
 def top_players_trend(
     monthly: DataFrame, roster_lines: DataFrame, as_of: dt.date, months: int, k: int
 ) -> DataFrame:
+    """:func:`ranked_trend` without the players' ranks."""
+    return ranked_trend(monthly, roster_lines, as_of, months, k).drop("rank")
+
+
+def ranked_trend(monthly: DataFrame, roster_lines: DataFrame, as_of: dt.date, months: int, k: int) -> DataFrame:
     """Dense monthly loss counts of the ``k`` players with most losses in the window.
 
     ``monthly`` holds per-pilot monthly rows of the whole trailing window. Players
@@ -246,12 +251,12 @@ def top_players_trend(
         F.max(F.struct(F.col("month").alias("m"), F.col("losses").alias("c"))).alias("best"),
     )
     order = (F.col("losses").desc(), F.col("best.m").desc(), F.col("best.c").desc(), F.col("player_id").asc())
-    chosen = players.orderBy(*order).limit(k).select("player_id", "main_character")
+    chosen = rank_top(players, k, order)
     axis = F.array(*[F.lit(m) for m in trend_months(as_of, months)])
-    grid = chosen.select("player_id", "main_character", F.explode(axis).alias("month"))
+    grid = chosen.select("player_id", "main_character", "rank", F.explode(axis).alias("month"))
     counts = rows.groupBy("player_id", "month").agg(F.sum("losses").alias("n"))
     return grid.join(counts, ["player_id", "month"], "left").select(
-        "player_id", "main_character", "month", F.coalesce("n", F.lit(0)).cast("bigint").alias("losses")
+        "player_id", "main_character", "month", F.coalesce("n", F.lit(0)).cast("bigint").alias("losses"), "rank"
     )
 
 

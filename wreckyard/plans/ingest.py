@@ -192,7 +192,12 @@ def apply_ingest(wh: Warehouse, plan: IngestPlan, loaded_at: dt.datetime | None
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     accepted = wh.stage(plan.accepted, "accepted")
     attackers = wh.stage(plan.attackers, "attackers")
-    rejects = wh.stage(record_rejects(plan, loaded_at), "rejects")
+    rejects = record_rejects(plan, loaded_at)
+    if wh.has("ingest_rejects"):
+        # A rerun meets the same rejected entries again; each is recorded once.
+        entry = ["run_id", "corporation_id", "page", "pos", "reason"]
+        rejects = rejects.join(wh.read("ingest_rejects").select(*entry), entry, "left_anti")
+    rejects = wh.stage(rejects, "rejects")
 
     with_char = attackers.where(F.col("has_character"))
     new_members = union_all([

@@ -1,10 +1,11 @@
 """Report jobs and their publication.
 
 A report is a set of named sections (DataFrames) plus chart series, published for
-one period. Each section is its own Parquet table under the output folder,
-partitioned by ``kind`` and ``period``; publishing overwrites exactly that
-period's partition, so a rerun replaces its earlier output and leaves other
-periods alone. A manifest table records what each period holds.
+one subject (a ship, a month's report or its cards) and period. Each section is its
+own Parquet table under the output folder, partitioned by ``kind``, ``subject`` and
+``period``; publishing overwrites exactly that partition, so a rerun replaces its
+earlier output and leaves other subjects and periods alone. A manifest table records
+what each of them holds.
 """
 
 from __future__ import annotations
@@ -24,21 +25,24 @@ from wreckyard.session import configure, new_run_folder
 from wreckyard.sources import TableSet
 
 LEADERBOARD, MONTHLY = "leaderboard", "monthly"
+#: Subjects of the monthly reports.
+WHOLE_REPORT, CARDS = "report", "cards"
+KEY = ["kind", "subject", "period"]
 
 
 def _overwrite_period(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind", "period")
+        .partitionBy(*KEY)
         .parquet(path)
     )
 
 
 def write_report(
-    sections: dict[str, DataFrame], charts: dict[str, DataFrame], out: str, kind: str, period: str
+    sections: dict[str, DataFrame], charts: dict[str, DataFrame], out: str, kind: str, subject: str, period: str
 ) -> DataFrame:
-    """Publish sections and chart series for one (kind, period); returns the manifest rows.
+    """Publish sections and chart series of one report; returns the manifest rows.
 
     ``charts`` maps a chart name to a frame with ``labels`` and ``values`` columns
     (see :func:`wreckyard.functions.chart_series`).
@@ -47,7 +51,7 @@ def write_report(
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     def tagged(df: DataFrame) -> DataFrame:
-        return df.withColumn("kind", F.lit(kind)).withColumn("period", F.lit(period))
+        return df.withColumns({"kind": F.lit(kind), "subject": F.lit(subject), "period": F.lit(period)})
 
     manifest_rows = []
     for name, df in sections.items():
@@ -70,20 +74,39 @@ def write_report(
 
 
 def published(spark: SparkSession, out: str) -> DataFrame:
-    """Manifest of every published (kind, period, section)."""
+    """Manifest of every published section and chart."""
     manifest = spark.read.parquet(f"{out}/manifest.parquet")
     return manifest.withColumn("period", F.col("period").cast("string"))
 
 
 def report_catalog(spark: SparkSession, out: str) -> DataFrame:
-    """Published periods newest first, labelled ``yyyy-MM``; leaderboards listed apart."""
-    periods = published(spark, out).select("kind", "period").distinct()
+    """Published periods newest first, labelled ``yyyy-MM``; leaderboards listed apart, each with its ship."""
+    is_leaderboard = F.col("kind") == LEADERBOARD
+    periods = published(spark, out).select("kind", F.when(is_leaderboard, F.col("subject")).alias("ship_name"), "period").distinct()
     return periods.select(
         "kind",
+        "ship_name",
         "period",
         F.substring("period", 1, 7).alias("label"),
-        (F.col("kind") == LEADERBOARD).alias("is_leaderboard"),
-    ).orderBy(F.col("is_leaderboard"), F.col("period").desc())
+        is_leaderboard.alias("is_leaderboard"),
+    ).orderBy("is_leaderboard", F.col("period").desc(), "ship_name")
+
+
+def ranking_points(top: DataFrame, chart: str) -> DataFrame:
+    """A leaderboard as chart points: one bar for each player, in rank order."""
+    return top.select(
+        F.lit(chart).alias("chart"), F.lit(1).alias("series"), F.col("rank").alias("position"),
+        F.lit(None).cast("string").alias("series_label"), F.col("main_character").alias("label"), F.col("losses").alias("value"),
+    )
+
+
+def trend_points(trend: DataFrame, months: list[str]) -> DataFrame:
+    """A trend as chart points: one line for each player, in rank order, over ``months``."""
+    return trend.select(
+        F.lit("trend").alias("chart"), F.col("rank").alias("series"),
+        F.array_position(F.lit(months), F.col("month")).cast("int").alias("position"),
+        F.col("main_character").alias("series_label"), F.col("month").alias("label"), F.col("losses").alias("value"),
+    )
 
 
 # -- report contents ------------------------------------------------------------
@@ -108,12 +131,15 @@ def loss_ranking_sections(
     monthly = loss_ops.pilot_losses_monthly(base.where(F.col("kill_datetime") >= trend_since))
     top_all = loss_ops.top_players_all_time(all_time, k)
     top_recent = loss_ops.top_players_recent(recent, k)
-    trend = loss_ops.top_players_trend(monthly, roster, as_of, months, trend_k)
+    trend = loss_ops.ranked_trend(monthly, roster, as_of, months, trend_k)
     sections = {
         "ranking_totals": loss_ops.ranking_totals(all_time),
         "top_players_30d": top_recent,
         "top_players_all_time": top_all,
         "top_players_trend": trend,
+        "chart_points": ranking_points(top_recent, "last_30_days")
+        .unionByName(ranking_points(top_all, "all_time"))
+        .unionByName(trend_points(trend, loss_ops.trend_months(as_of, months))),
     }
     charts = {
         "top_30d": chart_series(top_recent, "rank", "main_character", "losses"),
@@ -155,7 +181,7 @@ def monthly_sections(
 def publish_loss_ranking(t: TableSet, out: str, ship: str = defaults.LEADERBOARD_SHIP, as_of: dt.date = defaults.AS_OF) -> DataFrame:
     sections, charts, base = loss_ranking_sections(t, ship, as_of)
     try:
-        return write_report(sections, charts, out, LEADERBOARD, as_of.isoformat())
+        return write_report(sections, charts, out, LEADERBOARD, ship, as_of.isoformat())
     finally:
         base.unpersist()
 
@@ -163,7 +189,7 @@ def publish_loss_ranking(t: TableSet, out: str, ship: str = defaults.LEADERBOARD
 def publish_monthly(t: TableSet, out: str, year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH) -> DataFrame:
     sections, charts, facts = monthly_sections(t, year, month)
     try:
-        return write_report(sections, charts, out, MONTHLY, f"{year:04d}-{month:02d}")
+        return write_report(sections, charts, out, MONTHLY, WHOLE_REPORT, f"{year:04d}-{month:02d}")
     finally:
         facts.unpersist()
 
@@ -175,16 +201,42 @@ def _reports_folder(spark: SparkSession) -> str:
 # -- jobs ----------------------------------------------------------------------
 
 
-def loss_ranking_report(spark: SparkSession, path: str) -> DataFrame:
-    """Publish the leaderboard report for the default ship and date; returns its manifest."""
+def loss_ranking_report(
+    spark: SparkSession, path: str, out: str | None = None,
+    ship: str = defaults.LEADERBOARD_SHIP, as_of: dt.date = defaults.AS_OF,
+) -> DataFrame:
+    """Publish the leaderboard report of one ship and date; returns its manifest."""
     configure(spark)
-    return publish_loss_ranking(TableSet(spark, path), _reports_folder(spark))
+    return publish_loss_ranking(TableSet(spark, path), out or _reports_folder(spark), ship, as_of)
 
 
-def monthly_report(spark: SparkSession, path: str) -> DataFrame:
-    """Publish the monthly report for the default month; returns its manifest."""
+def publish_leaderboards(
+    spark: SparkSession, path: str, out: str | None = None,
+    ships: tuple[str, ...] = (defaults.LEADERBOARD_SHIP, defaults.BEACON_SHIP), as_of: dt.date = defaults.AS_OF,
+) -> DataFrame:
+    """Publish the leaderboard reports of several ships side by side in the folder ``out``.
+
+    Returns the chart points of these reports, read back: one row per bar or line point.
+    Reports of other ships and dates in ``out`` stay as they are.
+    """
+    configure(spark)
+    out = out or _reports_folder(spark)
+    for ship in ships:
+        publish_loss_ranking(TableSet(spark, path), out, ship, as_of)
+    points = spark.read.parquet(f"{out}/chart_points.parquet")
+    ours = F.col("subject").isin(list(ships)) & (F.col("period").cast("string") == as_of.isoformat())
+    return points.where(ours).select(
+        F.col("subject").alias("ship_name"), "chart", "series", "position", "series_label", "label", "value"
+    )
+
+
+def monthly_report(
+    spark: SparkSession, path: str, out: str | None = None,
+    year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH,
+) -> DataFrame:
+    """Publish the report of one month; returns its manifest."""
     configure(spark)
-    return publish_monthly(TableSet(spark, path), _reports_folder(spark))
+    return publish_monthly(TableSet(spark, path), out or _reports_folder(spark), year, month)
 
 
 def publish_monthly_cards(spark: SparkSession, path: str) -> DataFrame:
@@ -206,10 +258,10 @@ def publish_cards(cards: DataFrame, out: str) -> None:
     All months go out in one dynamic-overwrite write; the manifest records one
     section per period.
     """
-    periods = cards.withColumnRenamed("month", "period").withColumn("kind", F.lit(MONTHLY))
+    periods = cards.withColumnRenamed("month", "period").withColumns({"kind": F.lit(MONTHLY), "subject": F.lit(CARDS)})
     _overwrite_period(periods, f"{out}/cards.parquet")
     manifest = periods.select(
-        "kind", "period", F.lit("cards").alias("name"), F.lit("section").alias("type"),
+        *KEY, F.lit("cards").alias("name"), F.lit("section").alias("type"),
         F.current_timestamp().cast("timestamp_ntz").alias("published_at"),
     )
     _overwrite_period(manifest, f"{out}/manifest.parquet")

@@ -99,24 +99,20 @@ CORRUPT = "_corrupt_record"
 def read_details_json(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Landed detail documents (JSON lines) to ``(details, corrupt)``.
 
-    Each line is one document with the ``details`` fields except ``landed_at``,
-    which is the file's modification time. The schema is declared, never sampled.
+    Each line is one document with the ``details`` fields; without ``landed_at``, it
+    landed at the file's modification time. The schema is declared, never sampled.
     Lines that are not valid JSON, or whose fields have the wrong JSON type, are
     kept whole in ``corrupt`` (``file``, ``killmail_id`` when it could be read,
     ``line``) for quarantine instead of failing the read or vanishing.
     """
-    fields = [f for f in schemas.DETAILS.fields if f.name != "landed_at"]
-    schema = schemas.T.StructType([*fields, schemas.T.StructField(CORRUPT, schemas.T.StringType())])
+    schema = schemas.T.StructType([*schemas.DETAILS.fields, schemas.T.StructField(CORRUPT, schemas.T.StringType())])
     raw = (
         spark.read.schema(schema)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(path)
-        .select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        )
+        .select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("_modified"))
+        .withColumn("landed_at", F.coalesce("landed_at", "_modified"))
     )
     # The parse is saved once to the shared checkpoint folder: Spark answers a
     # query on the corrupt-record column only from saved parse results, and both

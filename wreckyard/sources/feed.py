@@ -89,3 +89,8 @@ def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("body"),
     )
     return raw
+
+
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed pages in JSON lines with the ``feed_pages`` fields, each body as the text that was fetched."""
+    return spark.read.schema(schemas.FEED_PAGES).json(path)

@@ -183,6 +183,24 @@ def test_pages_may_start_with_any_white_space_and_hold_null(spark):
     assert [(r.is_object, r.reason) for r in got] == [(True, None), (False, "not_object")]
 
 
+def test_fields_keep_their_json_types(spark):
+    # Made-up entries whose fields hold other JSON types than they should.
+    entry = {"killmail_id": 1, "zkb": {"hash": "a", "totalValue": 1}}
+    elements = [
+        json.dumps(entry),
+        {"killmail_id": 2, "zkb": {"hash": 17, "totalValue": 1}},
+        {"killmail_id": "3", "zkb": {"hash": "c", "totalValue": 1}},
+        {"killmail_id": 4, "zkb": {"hash": "d", "totalValue": 2e19}},
+        {"killmail_id": 5, "zkb": "none"},
+        [entry],
+    ]
+    pages = pages_frame(spark, [(1, 7, 1, json.dumps(elements)), (1, 7, 2, "not json"), (1, 7, 3, None)])
+    got = feed_ops.validate_feed(read_feed(pages)).orderBy("pos").collect()
+    assert [r.reason for r in got] == ["not_object", "missing_hash", "missing_id", None, "missing_hash", "not_object"]
+    assert [r.is_object for r in got] == [False, True, True, True, True, False]
+    assert (got[3].total_value, got[3].total_value_double) == (None, 2e19)
+
+
 def test_stats_of_no_pages_have_a_total_row(spark):
     pages = spark.createDataFrame([], schemas.FEED_PAGES)
     stored = spark.createDataFrame([], schemas.KILLMAILS)

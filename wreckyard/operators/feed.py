@@ -34,7 +34,7 @@ def validation_reason() -> Column:
         .when(F.col("has_error"), F.lit(ERROR))
         .when(F.coalesce(F.col("killmail_id"), F.lit(0)) == 0, F.lit(MISSING_ID))
         .when(F.coalesce(F.col("kill_hash"), F.lit("")) == "", F.lit(MISSING_HASH))
-        .when(F.col("total_value").isNull() | F.col("total_value_double").isNull(), F.lit(MISSING_VALUE))
+        .when(F.col("total_value_double").isNull(), F.lit(MISSING_VALUE))
     )
 
 

@@ -56,16 +56,6 @@ ROSTER_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# One feed entry as the element of a page array. totalValue is read as a double
-# only to tell numbers from other JSON types; the stored value is parsed from text.
-FEED_ENTRY = T.StructType([
-    T.StructField("killmail_id", T.LongType()),
-    T.StructField("zkb", T.StructType([
-        T.StructField("hash", T.StringType()),
-        T.StructField("totalValue", T.DoubleType()),
-    ])),
-])
-
 # Warehouse.
 SYSTEMS = T.StructType([
     T.StructField("system_id", T.LongType()),

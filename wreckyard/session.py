@@ -14,6 +14,7 @@ def configure(spark: SparkSession) -> SparkSession:
     Event times are UTC wall-clock values, so the session time zone is pinned to UTC.
     Adaptive execution re-plans joins from runtime sizes and splits skewed partitions:
     one system holds a tenth of all kills and unnamed attackers share one key.
+    A key repeated within a JSON object takes its last value instead of voiding the page.
     The checkpoint folder is made known to the context, since jobs cut lineage
     with ``DataFrame.checkpoint``.
     """
@@ -21,6 +22,7 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     work_root(spark)
     return spark
 

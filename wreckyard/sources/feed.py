@@ -18,60 +18,57 @@ FEED_COLUMNS = (
 )
 
 
-def _starts_with(text: Column, char: str) -> Column:
-    """Whether JSON text starts with ``char`` after its white space; false for null."""
-    return F.coalesce(F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1) == F.lit(char), F.lit(False))
-
-
-def _element_fields(elem: Column, is_object: Column) -> list[Column]:
-    """Typed fields of one element; a field of another JSON type reads as null."""
-    parsed = F.when(is_object, F.from_json(elem, schemas.FEED_ENTRY))
-    number = parsed["zkb"]["totalValue"]
-    value_text = F.get_json_object(elem, "$.zkb.totalValue")
-    return [
-        F.coalesce(F.array_contains(F.json_object_keys(elem), "error"), F.lit(False)).alias("has_error"),
-        F.when(is_object, F.get_json_object(elem, "$.error")).alias("error"),
-        parsed["killmail_id"].alias("killmail_id"),
-        parsed["zkb"]["hash"].alias("kill_hash"),
-        F.when(number.isNotNull(), value_text.try_cast(schemas.VALUE)).alias("total_value"),
-        number.alias("total_value_double"),
-    ]
+def _of_type(entry: Column, path: str, json_type: str, target: str) -> Column:
+    """The value at ``path`` if its JSON type matches the pattern ``json_type``, else null."""
+    found = F.schema_of_variant(F.try_variant_get(entry, path, "variant"))
+    return F.when(found.rlike(json_type), F.try_variant_get(entry, path, target))
 
 
 def read_feed(feed_pages: DataFrame) -> DataFrame:
     """One row per element of every page (see ``FEED_COLUMNS``).
 
-    Array bodies are parsed once into element texts and exploded; the explode is
-    a narrow, per-row step, so pages stay where they were read and no shuffle runs.
-    An empty array gives no rows.
+    Each body is parsed once, keeping JSON types: a field of another type than its
+    own reads as null, and text that looks like an object is not one. Exploding is a
+    narrow, per-row step, so pages stay where they were read and no shuffle runs. An
+    empty array gives no rows. ``total_value`` is null for numbers beyond its digits.
     """
     keys = ["run_id", "corporation_id", "page", "fetched_at"]
-    body = F.col("body")
-    arrays = (
-        feed_pages.where(_starts_with(body, "["))
-        .select(*keys, F.posexplode(F.from_json(body, "array<string>")).alias("p", "elem"))
-        .select(*keys, (F.col("p") + 1).cast("int").alias("pos"), "elem")
+    body = F.col("json")
+    entries = F.transform(
+        F.try_variant_get(body, "$", "array<variant>"),
+        lambda entry, i: F.struct((i + 1).cast("int").alias("pos"), entry.alias("entry")),
     )
-    elem_is_object = _starts_with(F.col("elem"), "{")
-    elements = arrays.select(
-        *keys, "pos", elem_is_object.alias("is_object"), *_element_fields(F.col("elem"), elem_is_object)
-    )
-    objects = feed_pages.where(_starts_with(body, "{")).select(
-        *keys,
-        F.lit(0).alias("pos"),
-        F.lit(True).alias("is_object"),
-        *_element_fields(body, F.lit(True)),
-    )
-    return elements.unionByName(objects).select(*FEED_COLUMNS)
+    error_page = F.when(_is_object(body), F.array(F.struct(F.lit(0).alias("pos"), body.alias("entry"))))
+    parsed = feed_pages.select(*keys, F.try_parse_json("body").alias("json"))
+    entry = F.col("entry")
+    number = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+    return parsed.select(*keys, F.inline(F.coalesce(entries, error_page))).select(
+        *keys, "pos",
+        _is_object(entry).alias("is_object"),
+        F.coalesce(F.map_contains_key(_members(entry), "error"), F.lit(False)).alias("has_error"),
+        F.try_variant_get(entry, "$.error", "string").alias("error"),
+        _of_type(entry, "$.killmail_id", "^BIGINT$", "bigint").alias("killmail_id"),
+        _of_type(entry, "$.zkb.hash", "^STRING$", "string").alias("kill_hash"),
+        _of_type(entry, "$.zkb.totalValue", number, schemas.VALUE.simpleString()).alias("total_value"),
+        _of_type(entry, "$.zkb.totalValue", number, "double").alias("total_value_double"),
+    ).select(*FEED_COLUMNS)
+
+
+def _members(value: Column) -> Column:
+    """The members of a JSON object; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
+def _is_object(value: Column) -> Column:
+    return _members(value).isNotNull()
 
 
 def feed_page_kinds(feed_pages: DataFrame) -> DataFrame:
     """Per page: whether the body is an empty array (``is_empty``) or an object (``is_error``)."""
-    trimmed = F.regexp_replace(F.col("body"), r"\s", "")
     return feed_pages.select(
         "run_id", "corporation_id", "page", "fetched_at",
-        (trimmed == F.lit("[]")).alias("is_empty"),
-        _starts_with(F.col("body"), "{").alias("is_error"),
+        F.col("body").rlike(r"^\s*\[\s*\]\s*$").alias("is_empty"),
+        F.coalesce(F.col("body").rlike(r"^\s*\{"), F.lit(False)).alias("is_error"),
     )
 
 

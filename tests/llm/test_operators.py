@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -110,16 +111,25 @@ def test_shared_passages_resist_insertions(spark):
 
 
 def test_mixture_follows_its_weights(spark):
-    shares = mixing.frame_shares({"a": 5, "b": 3, None: 1.5, "c": 0.01}, 100)
-    placed = mixing.frame_schedule(shares)
-    assert sorted(s for own in placed.values() for s in own) == list(range(100))
-    for source, own in placed.items():
-        for slot in range(101):
-            assert abs(sum(s < slot for s in own) - slot * shares[source] / 100) < 1
+    draw = random.Random(4)
+    for weights in ([5, 3, 1.5, 0.01], [0.33, *[0.67 / 1200] * 1200], [draw.random() for _ in range(20)]):
+        total, counts = sum(map(Fraction, weights)), [0] * len(weights)
+        for source, block, slot, balanced in itertools.islice(mixing.schedule(weights, [10**9] * len(weights)), 20_000):
+            assert (block, balanced) == (counts[source], True)
+            counts[source] += 1
+            assert abs(counts[source] - (slot + 1) * Fraction(weights[source]) / total) < 1
+            if slot % 500 == 0:
+                assert all(abs(n - (slot + 1) * Fraction(w) / total) < 1 for n, w in zip(counts, weights, strict=True))
+    placed = list(mixing.schedule([1, 1, 2], [2, 50, 3]))
+    assert [slot for _, _, slot, _ in placed] == list(range(55))
+    assert len({(source, block) for source, block, _, _ in placed}) == 55
+    assert 5 < sum(balanced for *_, balanced in placed) < 10
     docs = table(spark, ["word " * (i % 40) for i in range(300)])
     got = mixing.interleave(docs, {"s0": 2.0, "s1": 1.0}, block_chars=300, run_chars=2000)
     assert got.columns == [*docs.columns, "block", "slot_", "place", "balanced"]
-    assert sorted(r.doc_id for r in got.collect()) == list(range(300))
+    rows = got.collect()
+    assert sorted(r.doc_id for r in rows) == list(range(300))
+    assert len({r.slot_ for r in rows}) == len({(r.source, r.block) for r in rows}) > 50
     assert mixing.interleave(docs.limit(0)).count() == 0
 
 

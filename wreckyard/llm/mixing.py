@@ -3,61 +3,73 @@
 The documents of each source are gathered into blocks of about equal size. With a share
 w of the mixture, block i of a source is released at slot i / w and due before slot
 (i + 1) / w; the earliest deadline among released blocks takes each slot. At every slot
-each source is then less than one block from its share. Shares are whole numbers of
-slots in a frame, after which the schedule repeats, so one frame is enough to place
-every block of any number.
+each source is then less than one block from its share. Releases and deadlines come from
+the exact weights, so this holds for any number of sources and blocks.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckyard.llm.texts import documents, unused_name
 
-#: Slots after which the schedule repeats: the precision of the weights.
-FRAME_SLOTS = 1000
 #: Characters in a block, and documents that one task puts in order.
 BLOCK_CHARS = 100_000
 RUN_CHARS = 8_000_000
 #: The exponent that evens out source sizes when no weights are given.
 TEMPER = 0.5
+SCHEDULE = "of long, block long, slot long, balanced boolean"
 
 
-def frame_shares(weights: dict[str | None, float], slots: int = FRAME_SLOTS) -> dict[str | None, int]:
-    """Whole slots of a frame for each source: its weight to the nearest, one at least."""
-    slots = max(slots, len(weights))
-    total = sum(weights.values())
-    exact = {s: Fraction(w) * slots / Fraction(total) for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    while sum(shares.values()) != slots:
-        step = 1 if sum(shares.values()) < slots else -1
-        able = [s for s in shares if step > 0 or shares[s] > 1]
-        shares[max(able, key=lambda s: (step * (exact[s] - shares[s]), str(s)))] += step
-    return shares
-
-
-def frame_schedule(shares: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of one frame that each source gets, by earliest deadline among released blocks."""
-    slots = sum(shares.values())
-    placed: dict[str | None, list[int]] = {s: [] for s in shares}
-    order = sorted(shares, key=lambda s: (s is None, str(s)))
-    waiting = [(0, i) for i in range(len(order))]
+def schedule(weights: list[float], blocks: list[int]) -> Iterator[tuple[int, int, int, bool]]:
+    """(source, block, slot, balanced) of every block, in order of slots.
+
+    ``balanced`` is false from the slot that a source without further blocks should get.
+    From there on the others keep their proportions among themselves.
+    """
+    exact = [Fraction(w) for w in weights]
+    unit = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * unit) for w in exact]
+    total = sum(parts)
+    done = [0] * len(parts)
+    waiting = [(0, i) for i in range(len(parts))]
     released: list[tuple[int, int]] = []
-    for slot in range(slots):
-        while waiting and waiting[0][0] <= slot:
+    slot = now = 0
+    balanced = True
+    while waiting or released:
+        if not released:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
             _, i = heapq.heappop(waiting)
-            done, share = len(placed[order[i]]), shares[order[i]]
-            heapq.heappush(released, (-(-(done + 1) * slots // share), i))
+            heapq.heappush(released, (-(-(done[i] + 1) * total // parts[i]), i))
         _, i = heapq.heappop(released)
-        placed[order[i]].append(slot)
-        done, share = len(placed[order[i]]), shares[order[i]]
-        if done < share:
-            heapq.heappush(waiting, (done * slots // share, i))
-    return placed
+        if done[i] == blocks[i]:
+            balanced = False
+            continue
+        yield i, done[i], slot, balanced
+        done[i] += 1
+        heapq.heappush(waiting, (done[i] * total // parts[i], i))
+        slot += 1
+        now += 1
+
+
+def schedule_table(spark: SparkSession, weights: list[float], blocks: list[int]) -> DataFrame:
+    """The schedule as rows, made by one task that holds a batch of them at a time."""
+
+    def run(batches):
+        for _ in batches:
+            for rows in batched(schedule(weights, blocks), 50_000):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names=["of", "block", "slot", "balanced"])
+
+    return spark.range(0, 1, 1, 1).mapInArrow(run, SCHEDULE)
 
 
 def tempered_weights(docs: DataFrame) -> dict[str | None, float]:
@@ -86,30 +98,28 @@ def interleave(docs: DataFrame, weights: dict[str | None, float] | None = None,
         return docs.select("*", *(F.lit(None).cast(t).alias(names[n]) for n, t in (("block", "long"), ("slot", "long"), ("place", "long"), ("balanced", "boolean"))))
     given = weights or {s: float(n) ** TEMPER for s, n in sizes.items()}
     least = min(w for w in given.values() if w > 0)
-    shares = frame_shares({s: given.get(s) or least for s in sizes})
-    slots = sum(shares.values())
-    blocks = {s: -(-n // block_chars) for s, n in sizes.items()}
-    placed = frame_schedule(shares)
-    after = lambda s: blocks[s] // shares[s] * slots + placed[s][blocks[s] % shares[s]]
-    horizon = min(map(after, sizes))
-
-    spark = docs.sparkSession
-    plan = spark.createDataFrame([(s, -(-n // run_chars), shares[s], placed[s]) for s, n in sizes.items()], "name string, runs long, share long, frame array<long>")
+    order = sorted(sizes, key=lambda s: (s is None, str(s)))
+    slots = schedule_table(docs.sparkSession, [given.get(s) or least for s in order], [-(-sizes[s] // block_chars) for s in order])
+
+    plan = docs.sparkSession.createDataFrame([(s, i, -(-sizes[s] // run_chars)) for i, s in enumerate(order)], "name string, number long, runs long")
     key = F.xxhash64(F.col("row.doc_id").cast("string"), F.col("row.text").cast("string"))
     rows = docs.select(F.struct("*").alias("row"), size.alias("size"), F.col("source").cast("string").alias("name"))
     # One row for each source, of bounded length.
-    rows = rows.join(F.broadcast(plan), rows["name"].eqNullSafe(plan["name"])).drop(plan["name"])
+    rows = rows.join(F.broadcast(plan), rows["name"].eqNullSafe(plan["name"])).drop("name")
     rows = rows.withColumn("key", key).withColumn("run", F.pmod(F.shiftright("key", 20), F.col("runs")))
-    runs = rows.groupBy("name", "run").agg(F.sum("size").alias("run_size"))
-    before = Window.partitionBy("name").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(F.col("name").alias("of"), F.col("run").alias("nth"), F.coalesce(F.sum("run_size").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("name", "run").orderBy("key", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = rows.groupBy("number", "run").agg(F.sum("size").alias("run_size"))
+    before = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(F.col("number").alias("of"), F.col("run").alias("nth"), "run_size", F.coalesce(F.sum("run_size").over(before), F.lit(0)).alias("offset"))
+    # Each run gets the slots of its own blocks, so that the documents are joined only once.
+    first, last = F.floor(F.col("offset") / block_chars), F.floor((F.col("offset") + F.col("run_size") - 1) / block_chars)
+    runs = runs.select("of", "nth", "offset", F.explode(F.sequence(first, last)).alias("block")).join(slots.hint("merge"), ["of", "block"])
+    runs = runs.groupBy("of", "nth", "offset").agg(F.min("block").alias("first"), F.array_sort(F.collect_list(F.struct("block", "slot", "balanced"))).alias("slots"))
+    within = Window.partitionBy("number", "run").orderBy("key", "row.doc_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    rows = rows.join(runs, F.col("name").eqNullSafe(F.col("of")) & (F.col("run") == F.col("nth")))
+    rows = rows.join(runs, (F.col("number") == F.col("of")) & (F.col("run") == F.col("nth")))
     start = F.col("ahead") + F.col("offset")
-    rows = rows.withColumn("block", F.floor(start / block_chars)).withColumn("place", F.pmod(start, F.lit(block_chars)))
-    slot = F.floor(F.col("block") / F.col("share")) * slots + F.element_at("frame", (F.pmod("block", F.col("share")) + 1).cast("int"))
-    added = {"block": F.col("block"), "slot": slot, "place": F.col("place"), "balanced": slot < horizon}
+    own = F.element_at("slots", (F.floor(start / block_chars) - F.col("first") + 1).cast("int"))
+    added = {"block": own["block"], "slot": own["slot"], "place": F.pmod(start, F.lit(block_chars)), "balanced": own["balanced"]}
     return rows.select("row.*", *(c.alias(names[n]) for n, c in added.items()))
 
 

@@ -110,6 +110,24 @@ def test_shared_passages_resist_insertions(spark):
     assert all(texts[r.doc_id].encode()[r.start : r.stop].decode() in f" {passage} " for r in got)
 
 
+def test_passages_of_over_50_words_are_found_wherever_chunks_end(spark):
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices("abcdefghijklmnop", k=draw.randint(1, 5)))
+    some = lambda n: " ".join(word() for _ in range(n))
+    texts, want = [], {}
+    for i in range(400):
+        n = 51 if i % 2 else 50
+        passage = some(n)
+        for _ in range(2):
+            before = some(draw.randint(1, 40)) + f" {len(texts)} "
+            if n == 51:
+                want[len(texts)] = (len(before), len(before) + len(passage), 51)
+            texts.append(f"{before}{passage} {len(texts)} {some(20)}")
+    got = passages.shared_passages(table(spark, texts)).collect()
+    assert {r.doc_id: (r.start, r.stop, r.n_words) for r in got} == want
+    assert {(r.first_doc, r.repeat) for r in got} == {(i - i % 2, i % 2 == 1) for i in want}
+
+
 def test_mixture_follows_its_weights(spark):
     draw = random.Random(4)
     for weights in ([5, 3, 1.5, 0.01], [0.33, *[0.67 / 1200] * 1200], [draw.random() for _ in range(20)]):

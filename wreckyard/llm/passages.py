@@ -2,25 +2,32 @@
 
 A gear hash rolls over the bytes of a text, and a chunk ends wherever the hash falls
 below a limit. The cuts depend on the nearest bytes only, so text inserted before a
-passage does not move the cuts inside it. Chunks are matched by digest; neighbouring
-chunks that other documents have too form a passage.
+passage does not move the cuts inside it. Chunks are matched by digest. A passage is in
+two documents only if both have all chunks that lie whole inside it, so only where that
+holds are the passages themselves compared, from each word on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wreckyard.llm.texts import documents, map_texts
 
-#: Mean bytes of a chunk. The hash has 16 bits, so the latest 16 bytes decide on a cut.
-CHUNK_BYTES = 24
+#: Mean bytes of a chunk: fewer and longer chunks rule out fewer places, but the passages
+#: found are the same. The hash has 16 bits, so the latest 16 bytes decide on a cut.
+CHUNK_BYTES = 48
 GEAR_BITS = 16
-#: Words in neighbouring shared chunks that make a passage. The ends of a copied passage
-#: lie in chunks of their own, so copies of over 50 words keep at least this many.
-PASSAGE_WORDS = 28
+#: Words in a row that make a passage: over 50.
+PASSAGE_WORDS = 51
+#: Passages handed back to Spark at once.
+BATCH_ROWS = 200_000
 
 #: A fixed random 16-bit number for each byte.
 GEAR = np.array([xxhash.xxh64_intdigest(bytes([b]), 7) & 0xFFFF for b in range(256)], np.uint16)
@@ -38,47 +45,100 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
-def chunks(text: bytes | None) -> tuple[list[int], list[int], list[int]]:
-    """Digests of the chunks of a text, their ends, and the words begun up to each end."""
+def chunks(text: bytes | None) -> list[int]:
+    """Digests of the chunks of a text."""
     if not text:
-        return [], [], []
+        return []
+    ends = cuts(np.frombuffer(text, np.uint8)).tolist()
+    digest = xxhash.xxh3_64_intdigest
+    return np.array([digest(text[a:b]) for a, b in zip([0, *ends], ends, strict=False)], np.uint64).view(np.int64).tolist()
+
+
+def candidates(text: bytes, shared: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, start and stop of each ``n_words`` words in a row that another document may have.
+
+    ``shared`` has the numbers of the text's chunks that other documents have. Words without
+    a whole chunk are candidates too, since no chunk speaks against them.
+    """
     data = np.frombuffer(text, np.uint8)
-    ends = cuts(data)
     blank = (data == 32) | ((data >= 9) & (data <= 13))
-    begun = np.cumsum(~blank & np.append(True, blank[:-1]))[ends - 1]
-    digest, start, digests = xxhash.xxh3_64_intdigest, 0, []
-    for end in ends.tolist():
-        digests.append(digest(text[start:end]))
-        start = end
-    return np.array(digests, np.uint64).view(np.int64).tolist(), ends.tolist(), begun.tolist()
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], blank, [True]))))
+    starts, stops = edges[::2], edges[1::2][n_words - 1 :]
+    starts = starts[: len(stops)]
+    ends = cuts(data)
+    missing = np.ones(len(ends), np.int64)
+    missing[shared] = 0
+    missing = np.append(0, np.cumsum(missing))
+    # Bytes before the words decide on cuts near their start, and the last chunk ends with the text.
+    first = np.searchsorted(np.append(0, ends[:-1]), starts + GEAR_BITS)
+    after = np.maximum(first, np.minimum(np.searchsorted(ends, stops, "right"), len(ends) - 1))
+    words = np.flatnonzero(missing[after] == missing[first])
+    return words, starts[words], stops[words]
+
+
+def candidate_passages(texts: DataFrame, n_words: int) -> DataFrame:
+    """Digest and place of the candidates in rows of ``doc_id``, ``text`` and ``shared``."""
+    fields = T.StructType.fromDDL("digest long, word int, start int, stop int")
+    schema = T.StructType([texts.schema["doc_id"], *fields.fields])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Array]]:
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            ids, column, known = batch.columns
+            for row in range(len(batch)):
+                text = column[row].as_py().encode()
+                words, starts, stops = candidates(text, np.array(known[row].as_py() or [], np.int64), n_words)
+                for at in range(0, len(words), BATCH_ROWS):
+                    a, b = starts[at : at + BATCH_ROWS], stops[at : at + BATCH_ROWS]
+                    digests = np.array([digest(text[i:j]) for i, j in zip(a.tolist(), b.tolist(), strict=True)], np.uint64).view(np.int64)
+                    places = [pa.array(x.astype(np.int32)) for x in (words[at : at + BATCH_ROWS], a, b)]
+                    yield [ids.take(pa.array(np.full(len(a), row))), pa.array(digests), *places]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        join = lambda parts: pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*parts, strict=True)], names=schema.names)
+        parts, size = [], 0
+        for part in search(batches):
+            parts.append(part)
+            size += len(part[0])
+            if size >= BATCH_ROWS:
+                yield join(parts)
+                parts, size = [], 0
+        if parts:
+            yield join(parts)
+
+    return texts.select("doc_id", "text", "shared").mapInArrow(run, schema)
+
+
+def in_several(rows: DataFrame) -> DataFrame:
+    """The rows whose digest more than one document has, with ``first_doc``, the smallest id of those."""
+    alike = Window.partitionBy("digest")
+    several = rows.withColumn("first_doc", F.min("doc_id").over(alike)).withColumn("last_doc", F.max("doc_id").over(alike))
+    return several.where("first_doc < last_doc").drop("digest", "last_doc")
 
 
 def shared_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
-    """Passages of at least ``passage_words`` words whose chunks other documents also have.
+    """Passages made of ``passage_words`` or more words in a row that another document has too.
 
     Returns ``doc_id``, ``start`` and ``stop`` (bytes of the UTF-8 text), ``n_words``,
-    ``first_doc`` (the smallest id with the passage's chunks) and ``repeat``: whether the
-    passage stays in another document, so that this copy can go. A document has a row for
+    ``first_doc`` (the smallest id with words of the passage) and ``repeat``: whether the
+    passage stays in other documents, so that this copy can go. A document has a row for
     each such passage; null and empty texts, rows without an id, and repetitions within
-    one document give none.
+    one document give none. Words and the blanks between them are compared byte by byte.
     """
-    known = docs.where("doc_id IS NOT NULL")
-    cut = lambda: lambda texts: [list(c) for c in zip(*map(chunks, texts), strict=True)]
-    per_doc = map_texts(known, ["doc_id"], "text", cut, "digests array<long>, ends array<int>, words array<int>", binary=True)
-    digests = per_doc.select("doc_id", F.explode(F.array_distinct("digests")).alias("digest"))
-    shared = digests.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc").drop("last_doc")
-
-    before = lambda ends: F.concat(F.array(F.lit(0)), ends)
-    each = F.arrays_zip(F.col("digests"), before(F.col("ends")).alias("start"), F.col("ends").alias("stop"), before(F.col("words")).alias("words_before"), F.col("words"))
-    rows = per_doc.select("doc_id", F.inline(each)).where("digests IS NOT NULL").withColumnRenamed("digests", "digest")
-    hits = rows.join(shared, "digest").drop("digest")
-    in_order = Window.partitionBy("doc_id").orderBy("start")
-    begins = F.coalesce(F.col("start") != F.lag("stop").over(in_order), F.lit(True))
-    runs = hits.withColumn("begins", begins).withColumn("run", F.sum(F.col("begins").cast("int")).over(in_order)).groupBy("doc_id", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("words") - F.min("words_before")).alias("n_words"),
+    # So many words and the blanks between them need so many bytes.
+    known = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= 2 * passage_words - 1))
+    cut = lambda: lambda texts: [list(map(chunks, texts))]
+    pieces = map_texts(known, ["doc_id"], "text", cut, "digests array<long>", binary=True).select("doc_id", F.posexplode("digests").alias("number", "digest"))
+    shared = in_several(pieces).groupBy("doc_id").agg(F.collect_list("number").alias("shared"))
+
+    hits = in_several(candidate_passages(known.join(shared, "doc_id", "left"), passage_words))
+    in_order = Window.partitionBy("doc_id").orderBy("word")
+    begins = F.coalesce(F.col("word") - F.lag("word").over(in_order) > passage_words, F.lit(True))
+    runs = hits.withColumn("begins", begins).withColumn("run", F.sum(F.col("begins").cast("int")).over(in_order))
+    return runs.groupBy("doc_id", "run").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), (F.max("word") - F.min("word") + passage_words).alias("n_words"),
         F.min("first_doc").alias("first_doc"), F.bool_and(F.col("first_doc") < F.col("doc_id")).alias("repeat"),
-    )
-    return runs.where(F.col("n_words") >= passage_words).drop("run")
+    ).drop("run")
 
 
 def repeated_passages(spark: SparkSession, path: str) -> DataFrame:

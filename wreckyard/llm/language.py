@@ -144,7 +144,14 @@ def document_languages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The documents whose text has a language, with all their columns."""
+    """The documents whose text has a language, with all their columns.
+
+    If no document says its language, every text with a letter may have one.
+    """
     rows = docs.select("text", F.struct("*").alias("document"))
-    found = infer_languages(rows, ["document"], fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        legible = lambda: lambda texts: [[LETTER.search(t or "") is not None for t in texts]]
+        return map_texts(rows, ["document"], "text", legible, "legible boolean").where("legible").select("document.*")
+    found = infer_languages(rows, ["document"], model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("document.*")

@@ -12,6 +12,7 @@ import pytest
 
 from wreckyard.llm import contamination, exact, language, mixing, near, pages, passages, secret_scan, toxicity
 
+LONG = " ".join(["long text"] * 12)
 COLUMNS = "doc_id long, text string, lang string, source string, found string, slot long"
 
 
@@ -186,6 +187,10 @@ def test_secrets(spark):
         ("<script>var t='</p>';</script><div class='ad'>Buy</div><article><p>Text</p><form>Name</form><section id=comments><article><p>Me too</article></section></article>", "Text"),
         (f"<div class=menu>Menu</div><div><p>{'long text ' * 12}</p><p>Short.</p></div><div class='cookie-notice'>Accept</div>", f"{('long text ' * 12).strip()}\n\nShort."),
         ("<article><p>Cut off <b>here &am", "Cut off here &am"),
+        (f"<div class='page has-sidebar'><h1>Title</h1><p>{LONG}</p><div class=sidebar><p>More</p></div><p>End.</p></div><div class=ad>Buy</div>", f"Title\n\n{LONG}\n\nEnd."),
+        (f"<article><p>{LONG}</p><div id=social-science><p>{LONG}</p></div><div class=cookie-notice>{LONG}</div></article>", f"{LONG}\n\n{LONG}"),
+        ("<article><p>Text <span class=ad>Buy</span>goes on</article>", "Text goes on"),
+        (f"<div id=header><p>{LONG}</p></div><div class=comments><p>{LONG * 3}</p></div>", LONG),
     ],
 )
 def test_main_text(html, text):

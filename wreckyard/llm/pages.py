@@ -9,6 +9,7 @@ empty lines, and so does everything outside the article of a page that marks one
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from html import unescape
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,14 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 ARTICLE = {"article", "main"}
 #: Elements whose text is never part of an article.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "noscript", "template", "button", "select", "svg", "object", "canvas", "audio", "video"}
-#: Words in a class, id or role that say the same of any other element.
+#: Words in a class, id or role that hint at the same for any other element.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
     "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "promoted", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Those of them that name texts by readers, which are left out however long they are.
 READER_WORDS = {"comment", "comments", "disqus", "replies", "reply"}
 #: Elements that stand within a line.
 INLINE = {
@@ -44,9 +46,57 @@ INLINE = {
 SPACING = {"br", "td", "th"}
 
 
+class Hint:
+    """An element whose names hint that it is no main text.
+
+    It is left out if it has no running text. If a name says nothing else, such as "sidebar"
+    but not "has-sidebar", it is left out unless most of the page's running text is in it.
+    """
+
+    def __init__(self, name: str, level: int, plainly: bool, parent: int | None):
+        self.name, self.level, self.plainly, self.parent = name, level, plainly, parent
+        self.running = 0
+
+
+def hint_words(attributes: str) -> tuple[set[str], bool]:
+    """The telling words in an element's class, id and role, and whether they are all of a name."""
+    found: set[str] = set()
+    plainly = False
+    for match in NAMED.finditer(attributes):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words and words <= ASIDE_WORDS:
+                found, plainly = words | (found if plainly else set()), True
+            elif not plainly:
+                found |= words & ASIDE_WORDS
+    return found, plainly
+
+
+def without_hinted(lines: list[tuple[str, int, bool]], within: list[int | None], hints: list[Hint]) -> list[tuple[str, int, bool]]:
+    """The lines except those of hinted elements to leave out; ``within`` has each line's innermost."""
+    total = 0
+    for (_, plain, _), at in zip(lines, within, strict=True):
+        running = plain if plain >= SURGE_CHARS else 0
+        total += running
+        if at is not None:
+            hints[at].running += running
+    for hint in reversed(hints):
+        if hint.parent is not None:
+            hints[hint.parent].running += hint.running
+    kept: list[bool] = []
+    for hint in hints:
+        kept.append((hint.parent is None or kept[hint.parent]) and hint.running > (total / 2 if hint.plainly else 0))
+    return [line for line, at in zip(lines, within, strict=True) if at is None or kept[at]]
+
+
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
     """(text, characters outside links, whether inside an article) of each line that may be main text."""
     lines: list[tuple[str, int, bool]] = []
+    within: list[int | None] = []
+    hints: list[Hint] = []
+    opened: Counter[str] = Counter()
+    open_hints: dict[str, list[int]] = defaultdict(list)
+    hinted: int | None = None
     pieces: list[str] = []
     skipped: str | None = None
     depth = link = articles = plain = at = 0
@@ -55,6 +105,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal plain
         if text := " ".join(unescape("".join(pieces)).split()):
             lines.append((text, plain, articles > 0))
+            within.append(hinted)
         pieces.clear()
         plain = 0
 
@@ -75,9 +126,10 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             closing = re.compile(rf"</{re.escape(name)}[\s/>]", re.IGNORECASE).search(html, at)
             at = closing.start() if closing else len(html)
             continue
-        words = {w for m in NAMED.finditer(match[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if opening and match[3] else set()
+        words, plainly = hint_words(match[3]) if opening and match[3] else (set(), False)
+        readers = plainly and bool(words & READER_WORDS)
         if skipped is not None:
-            if opening and name in ARTICLE and not words & READER_WORDS and not skipped.startswith("!"):
+            if opening and name in ARTICLE and not readers and not skipped.startswith("!"):
                 skipped = None
             else:
                 if name == skipped.lstrip("!"):
@@ -90,17 +142,30 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         elif name in SPACING:
             add(" ")
         if name in ARTICLE:
-            if opening and words & READER_WORDS:
+            if opening and readers:
                 skipped, depth = f"!{name}", 1
             else:
                 articles = max(0, articles + (1 if opening else -1))
-        elif opening and name not in VOID and name not in ("html", "body") and (name in ASIDE or words & ASIDE_WORDS):
-            skipped, depth = ("!" if words & READER_WORDS else "") + name, 1
+        elif opening and name not in VOID and name not in ("html", "body") and (name in ASIDE or readers or plainly and name in INLINE):
+            skipped, depth = ("!" if readers else "") + name, 1
         elif name == "a":
             link = int(opening)
+        elif opening and name not in VOID:
+            opened[name] += 1
+            if words and name not in INLINE and name not in ("html", "body"):
+                hints.append(Hint(name, opened[name], plainly, hinted))
+                hinted = len(hints) - 1
+                open_hints[name].append(hinted)
+        elif opened[name]:
+            opened[name] -= 1
+            if open_hints[name] and hints[open_hints[name][-1]].level > opened[name]:
+                ended = open_hints[name][-1]
+                while hinted is not None and hinted >= ended:
+                    open_hints[hints[hinted].name].pop()
+                    hinted = hints[hinted].parent
     add(html[at:])
     end_line()
-    return lines
+    return without_hinted(lines, within, hints)
 
 
 def main_text(html: str | None) -> str:

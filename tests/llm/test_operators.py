@@ -13,6 +13,7 @@ import pytest
 from wreckyard.llm import contamination, exact, language, mixing, near, pages, passages, secret_scan, toxicity
 
 LONG = " ".join(["long text"] * 12)
+LINKS = "<li><a>Some other page</a></li>" * 4
 COLUMNS = "doc_id long, text string, lang string, source string, found string, slot long"
 
 
@@ -189,6 +190,8 @@ def test_secrets(spark):
         ("<article><p>Cut off <b>here &am", "Cut off here &am"),
         (f"<div class='page has-sidebar'><h1>Title</h1><p>{LONG}</p><div class=sidebar><p>More</p></div><p>End.</p></div><div class=ad>Buy</div>", f"Title\n\n{LONG}\n\nEnd."),
         (f"<article><p>{LONG}</p><div id=social-science><p>{LONG}</p></div><div class=cookie-notice>{LONG}</div></article>", f"{LONG}\n\n{LONG}"),
+        (f"<article><ul>{LINKS}</ul><h1><a>Title</a></h1><p>By A<p>Today<p>{LONG}</p><p><a>Inner link</a></p><p>End.</p><ul>{LINKS}</ul></article>", f"Title\n\nBy A\n\nToday\n\n{LONG}\n\nInner link\n\nEnd."),
+        (f"<article><p>Notice</p><ul>{LINKS}</ul><p>{LONG}</p></article><p>{LONG}</p>", LONG),
         ("<article><p>Text <span class=ad>Buy</span>goes on</article>", "Text goes on"),
         (f"<div id=header><p>{LONG}</p></div><div class=comments><p>{LONG * 3}</p></div>", LONG),
     ],

@@ -3,7 +3,8 @@
 Markup is stripped into one line for each block of the page. The lengths of the lines'
 text are summed over a sliding window: where the sum surges, the main text begins, and
 where it dives to nothing, the text ends. Menus, notices, forms and the like count as
-empty lines, and so does everything outside the article of a page that marks one.
+empty lines, and so do links and everything outside the article of a page that marks one.
+The main heading of such an article begins its text however short the next lines are.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckyard.llm.texts import map_texts
 
-#: Lines summed by the window, and the characters that begin a text on a page that marks no article.
+#: Lines summed by the window, and the characters that begin a text.
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 
@@ -46,6 +48,14 @@ INLINE = {
 SPACING = {"br", "td", "th"}
 
 
+class Line(NamedTuple):
+    text: str
+    #: Characters outside links; those of a main heading count even if it is a link.
+    plain: int
+    in_article: bool
+    heading: bool
+
+
 class Hint:
     """An element whose names hint that it is no main text.
 
@@ -72,11 +82,11 @@ def hint_words(attributes: str) -> tuple[set[str], bool]:
     return found, plainly
 
 
-def without_hinted(lines: list[tuple[str, int, bool]], within: list[int | None], hints: list[Hint]) -> list[tuple[str, int, bool]]:
+def without_hinted(lines: list[Line], within: list[int | None], hints: list[Hint]) -> list[Line]:
     """The lines except those of hinted elements to leave out; ``within`` has each line's innermost."""
     total = 0
-    for (_, plain, _), at in zip(lines, within, strict=True):
-        running = plain if plain >= SURGE_CHARS else 0
+    for line, at in zip(lines, within, strict=True):
+        running = line.plain if line.plain >= SURGE_CHARS else 0
         total += running
         if at is not None:
             hints[at].running += running
@@ -89,9 +99,9 @@ def without_hinted(lines: list[tuple[str, int, bool]], within: list[int | None],
     return [line for line, at in zip(lines, within, strict=True) if at is None or kept[at]]
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, whether inside an article) of each line that may be main text."""
-    lines: list[tuple[str, int, bool]] = []
+def page_lines(html: str) -> list[Line]:
+    """The lines that may be main text."""
+    lines: list[Line] = []
     within: list[int | None] = []
     hints: list[Hint] = []
     opened: Counter[str] = Counter()
@@ -100,11 +110,12 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     pieces: list[str] = []
     skipped: str | None = None
     depth = link = articles = plain = at = 0
+    heading = False
 
     def end_line() -> None:
         nonlocal plain
         if text := " ".join(unescape("".join(pieces)).split()):
-            lines.append((text, plain, articles > 0))
+            lines.append(Line(text, plain, articles > 0, heading))
             within.append(hinted)
         pieces.clear()
         plain = 0
@@ -113,7 +124,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal plain
         if text and skipped is None:
             pieces.append(text)
-            plain += 0 if link else len(text.strip())
+            plain += 0 if link and not heading else len(text.strip())
 
     while match := TAG.search(html, at):
         add(html[at : match.start()])
@@ -139,6 +150,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 continue
         if name not in INLINE:
             end_line()
+            heading = opening and name == "h1"
         elif name in SPACING:
             add(" ")
         if name in ARTICLE:
@@ -171,16 +183,16 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
 def main_text(html: str | None) -> str:
     """The main text's blocks, parted by empty lines; empty if the page has none."""
     lines = page_lines(html or "")
-    marked = any(inside for _, _, inside in lines)
-    lengths = [len(text) if inside else 0 for text, _, inside in lines] if marked else [plain for _, plain, _ in lines]
-    surge = 1 if marked else min(SURGE_CHARS, max([1, *lengths]))
+    marked = any(line.in_article for line in lines)
+    lengths = [line.plain if line.in_article or not marked else 0 for line in lines]
+    surge = min(SURGE_CHARS, max([1, *lengths]))
     kept: list[str] = []
     inside = False
-    for i, (text, _, _) in enumerate(lines):
+    for i, line in enumerate(lines):
         ahead = sum(lengths[i : i + WINDOW_LINES])
-        inside = ahead > 0 if inside else lengths[i] > 0 and ahead >= surge
-        if inside and (lengths[i] or not marked):
-            kept.append(text)
+        inside = ahead > 0 if inside else lengths[i] > 0 and (ahead >= surge or marked and line.heading)
+        if inside and (line.in_article or not marked):
+            kept.append(line.text)
     return "\n\n".join(kept)
 
 

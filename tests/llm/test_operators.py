@@ -164,6 +164,19 @@ def test_languages_are_told_apart_and_mixed(spark):
     assert set(got[2].mixture) == {"en", "de"} and 0.3 < got[2].score < 0.7
 
 
+def test_a_text_may_mix_more_than_three_languages(spark):
+    # The languages are made up for the test: each has letters of its own.
+    draw = random.Random(7)
+    some = lambda letters, n: " ".join("".join(draw.choices(letters, k=5)) for _ in range(n))
+    letters = {"aa": "abcd", "bb": "efgh", "cc": "ijkl", "dd": "mnop", "ee": "qrst"}
+    rows = [(some(own, 200), lang) for lang, own in letters.items() for _ in range(5)]
+    model = language.LanguageMixture.fit(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = " ".join(some(own, 100) for own in letters.values())
+    shares = model.shares([mixed, some("abcd", 100), ""])
+    assert np.allclose(shares[:, 0], 0.2, atol=0.03)
+    assert np.allclose(shares[:, 1], [1, 0, 0, 0, 0])
+
+
 def test_secrets(spark):
     # The credentials are made up for the test.
     draw = random.Random(2)

@@ -23,8 +23,6 @@ CELLS = 1 << 15
 SEGMENT = 24
 #: Labelled documents of each language that the trigram models are fitted on.
 SAMPLE_PER_LANGUAGE = 4000
-#: Languages that one document may mix.
-MOST_LANGUAGES = 3
 ROUNDS = 8
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -94,15 +92,19 @@ class LanguageMixture:
         likelihood = np.exp(logs - logs.max(axis=0))
         shares, _ = self._maximise(likelihood, doc, starts, np.ones((len(self.languages), len(texts))), ROUNDS)
         rank = np.argsort(np.argsort(-shares, axis=0, kind="stable"), axis=0, kind="stable")
-        best, best_score = None, None
-        for k in range(1, min(MOST_LANGUAGES, len(self.languages)) + 1):
-            fitted, fit = self._maximise(likelihood, doc, starts, (rank < k) * 1.0, ROUNDS if k > 1 else 1)
-            score = fit - (k - 1) * (2 + np.log(segments + 1))
-            if best is None:
-                best, best_score = fitted, score
-            else:
-                better = score > best_score
-                best, best_score = np.where(better, fitted, best), np.where(better, score, best_score)
+        penalty = 2 + np.log(segments + 1)
+        best, best_score = shares, np.full(len(texts), -np.inf)
+        for k in range(1, len(self.languages) + 1):
+            # No likelihood is above 1, so a text whose score beats the penalty alone needs no more languages.
+            left = -(k - 1) * penalty > best_score
+            if not left.any():
+                break
+            at, sizes = np.flatnonzero(left), segments[left]
+            own = np.repeat(np.arange(len(at)), sizes)
+            fitted, fit = self._maximise(likelihood[:, left[doc]], own, np.cumsum(sizes) - sizes, (rank[:, at] < k) * 1.0, ROUNDS if k > 1 else 1)
+            score = fit - (k - 1) * penalty[at]
+            better = score > best_score[at]
+            best[:, at[better]], best_score[at[better]] = fitted[:, better], score[better]
         return best
 
 

@@ -225,6 +225,22 @@ def test_clause_patterns():
     assert names(None) == names("") == set()
 
 
+def test_rare_insults_are_learned_beside_many_frequent_ones(spark):
+    # The insults are made up for the test.
+    draw = random.Random(8)
+    word = lambda letters: "".join(draw.choices(letters, k=8))
+    frequent, rare, clean = [word("abcdefghijkl") for _ in range(450)], [word("mnopq") for _ in range(5)], [word("uvwxyz") for _ in range(40)]
+    toxic = [draw.sample(frequent, 90) for _ in range(200)]
+    for insult in rare:
+        for words in draw.sample(toxic, 20):
+            words.append(insult)
+    rows = [(1, " ".join(words)) for words in toxic] + [(0, " ".join(draw.sample(clean, 30))) for _ in range(200)]
+    stems = toxicity.learn_stems(spark.createDataFrame(rows, "toxic int, text string"))
+    kinds = toxicity.ClauseGrammar(stems)
+    assert {kinds.word_class(w) for w in frequent + rare} == {"insult"}
+    assert not any(a != b and b.startswith(a) for a in stems for b in stems)
+
+
 def test_digest_is_sha256_of_the_text(spark):
     got = exact.equal_texts(*exact.halves(table(spark, ["é", None]))).orderBy("doc_id").collect()
     assert [r.digest for r in got] == [hashlib.sha256(t.encode()).hexdigest() for t in ("é", "")]

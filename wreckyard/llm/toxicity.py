@@ -28,7 +28,6 @@ STEM_LETTERS = range(3, 9)
 CHANCE_STEMS = 0.1
 #: Least share of toxic documents among those with the stem, for insults and for slights.
 STEM_PRECISION = {"insult": 0.95, "slight": 0.3}
-MOST_STEMS = 2000
 TOXIC = 0.7
 
 #: Words of the grammar in English, German, French and Spanish.
@@ -121,13 +120,16 @@ def learn_stems(labelled: DataFrame) -> dict[str, str]:
     support = max(3, math.ceil(math.log(max(2, counts.count()) / CHANCE_STEMS) / -math.log(share)))
     # A slight must also be several times as frequent in toxic documents as among all.
     least = {"insult": STEM_PRECISION["insult"], "slight": max(STEM_PRECISION["slight"], min(0.9, 2.5 * share))}
-    chosen: dict[str, str] = {}
-    for kind, precision in least.items():
-        precise = counts.where((F.col("toxic") >= support) & (F.col("toxic") >= precision * F.col("n")))
-        for row in precise.orderBy(F.desc("toxic"), F.length("stem"), "stem").limit(MOST_STEMS).collect():
-            if not any(row["stem"][:n] in chosen for n in STEM_LETTERS):
-                chosen[row["stem"]] = kind
-    return chosen
+    precise = lambda kind: F.col("toxic") >= least[kind] * F.col("n")
+    kinds = F.when(precise("insult"), "insult").when(precise("slight"), "slight")
+    found = counts.where(F.col("toxic") >= support).select("stem", kinds.alias("kind")).where("kind IS NOT NULL")
+    # A stem adds nothing to a shorter one of its kind, nor a slight to an insult.
+    longer = found.where(F.length("stem") > STEM_LETTERS[0]).select("stem", "kind", F.explode(F.sequence(F.lit(STEM_LETTERS[0]), F.length("stem") - 1)).alias("letters"))
+    longer = longer.select("stem", "kind", F.expr("left(stem, letters)").alias("shorter"))
+    shorter = found.select(F.col("stem").alias("shorter"), F.col("kind").alias("shorter_kind"))
+    needless = longer.join(shorter, "shorter").where("shorter_kind = 'insult' OR kind = 'slight'").select("stem")
+    # The labelled sample bounds how many are left.
+    return {r["stem"]: r["kind"] for r in found.join(needless, "stem", "left_anti").collect()}
 
 
 class ToxicityModel:

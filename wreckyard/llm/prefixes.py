@@ -56,6 +56,7 @@ def memberships(turns: DataFrame) -> DataFrame:
     hashes = [F.when(F.col("position").isNotNull(), F.xxhash64(F.lit(salt), "position", role, text)).otherwise(0).alias(f"turn_{side}") for salt, side in enumerate(NODE)]
     stretch = F.expr(f"(coalesce(position, 1) - 1) div {STRETCH}").alias("stretch")
     steps = turns.select("conv_id", F.coalesce("position", F.lit(0)).cast("long").alias("depth"), stretch, *hashes, F.octet_length(text).cast("long").alias("n_bytes"))
+    steps = steps.checkpoint()  # read twice below; the texts are not needed again
 
     earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     whole = steps.groupBy("conv_id", "stretch").agg(*(F.bit_xor(f"turn_{side}").alias(side) for side in NODE))

@@ -158,9 +158,9 @@ def test_languages_are_told_apart_and_mixed(spark):
     german = "der Hund und die Katze gehen nicht mit einem anderen Haus auf "
     rows = [(i, english * 3 if i % 2 else german * 3, "en" if i % 2 else "de") for i in range(40)]
     model = language.LanguageMixture.fit(spark.createDataFrame(rows, "id long, text string, lang string"))
-    docs = table(spark, [english, german, english * 4 + german * 4, None, "", "123 !?"])
+    docs = table(spark, [english, german, english * 4 + german * 4, None, "", "123 !?", "\u00bd \u00b2 \u2167 _"])
     got = {r.doc_id: r for r in language.infer_languages(docs, ["doc_id"], model).collect()}
-    assert [got[i].lang_pred for i in (0, 1, 3, 4, 5)] == ["en", "de", "und", "und", "und"]
+    assert [got[i].lang_pred for i in (0, 1, 3, 4, 5, 6)] == ["en", "de", "und", "und", "und", "und"]
     assert set(got[2].mixture) == {"en", "de"} and 0.3 < got[2].score < 0.7
 
 
@@ -205,6 +205,9 @@ def test_secrets(spark):
         (f"<article><p>{LONG}</p><div id=social-science><p>{LONG}</p></div><div class=cookie-notice>{LONG}</div></article>", f"{LONG}\n\n{LONG}"),
         (f"<article><ul>{LINKS}</ul><h1><a>Title</a></h1><p>By A<p>Today<p>{LONG}</p><p><a>Inner link</a></p><p>End.</p><ul>{LINKS}</ul></article>", f"Title\n\nBy A\n\nToday\n\n{LONG}\n\nInner link\n\nEnd."),
         (f"<article><p>Notice</p><ul>{LINKS}</ul><p>{LONG}</p></article><p>{LONG}</p>", LONG),
+        (f"<article><h2>Title</h2><p>By A</p><p>Today</p><p>{LONG}</p></article>", f"Title\n\nBy A\n\nToday\n\n{LONG}"),
+        (f"<article><p>Short one</p><p>two</p><p>three</p><p>four</p><p>{LONG}</p></article>", f"Short one\n\ntwo\n\nthree\n\nfour\n\n{LONG}"),
+        (f"<article><p>{LONG}</p>{'<p><a>Inner</a></p>' * 3}<p>The end.</p><ul>{LINKS}</ul><p>Accept</p></article>", f"{LONG}\n\nInner\n\nInner\n\nInner\n\nThe end."),
         ("<article><p>Text <span class=ad>Buy</span>goes on</article>", "Text goes on"),
         (f"<div id=header><p>{LONG}</p></div><div class=comments><p>{LONG * 3}</p></div>", LONG),
     ],

@@ -8,8 +8,6 @@ likelihood after a penalty for each language beyond the first.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +23,10 @@ SEGMENT = 24
 SAMPLE_PER_LANGUAGE = 4000
 ROUNDS = 8
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def trigram_cells(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +120,7 @@ def infer_languages(docs: DataFrame, keep: list[str], model: LanguageMixture) ->
         out: tuple[list, list, list] = [], [], []
         shares = model.shares(texts) if model.languages else None
         for i, text in enumerate(texts):
-            if shares is None or not LETTER.search(text or ""):
+            if shares is None or not has_letter(text):
                 values = UNDETERMINED, 0.0, []
             else:
                 order = np.argsort(-shares[:, i], kind="stable")
@@ -153,7 +154,7 @@ def with_known_language(docs: DataFrame) -> DataFrame:
     rows = docs.select("text", F.struct("*").alias("document"))
     model = fit_languages(docs)
     if not model.languages:
-        legible = lambda: lambda texts: [[LETTER.search(t or "") is not None for t in texts]]
+        legible = lambda: lambda texts: [list(map(has_letter, texts))]
         return map_texts(rows, ["document"], "text", legible, "legible boolean").where("legible").select("document.*")
     found = infer_languages(rows, ["document"], model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select("document.*")

@@ -2,9 +2,9 @@
 
 Markup is stripped into one line for each block of the page. The lengths of the lines'
 text are summed over a sliding window: where the sum surges, the main text begins, and
-where it dives to nothing, the text ends. Menus, notices, forms and the like count as
-empty lines, and so do links and everything outside the article of a page that marks one.
-The main heading of such an article begins its text however short the next lines are.
+where it dives to nothing, the text ends. Menus, notices, forms and the like are left out,
+and links count as empty lines. A page that marks its article keeps all blocks from the
+first to the last running text of the article, and nothing outside it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from wreckyard.llm.texts import map_texts
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 
+#: The end of a sentence, with closing quotes and brackets.
+SENTENCE = re.compile(r"""[.!?\u2026\u3002\uff01\uff1f]["'\u201d\u2019\u00bb)\]]*$""")
+
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noframes"}
@@ -180,18 +183,42 @@ def page_lines(html: str) -> list[Line]:
     return without_hinted(lines, within, hints)
 
 
+def article_span(lines: list[Line]) -> tuple[int, int]:
+    """First line of an article's text and the line after its last.
+
+    Running text is where the sum over a window surges; headings and sentences count however
+    short they are. Before the first and after the last of it, the text goes on until the sum
+    dives to nothing. So only link lists and notices at the edges are left out, never a block within.
+    """
+    lengths = [line.plain for line in lines]
+    surge = min(SURGE_CHARS, max([1, *lengths]))
+    sums = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lengths))]
+    running = [i for i, line in enumerate(lines) if line.plain and (sums[i] >= surge or line.heading or SENTENCE.search(line.text))]
+    if not running:
+        return 0, 0
+    first, last = running[0], running[-1] + 1
+    while first and any(lengths[max(0, first - WINDOW_LINES) : first]):
+        first -= 1
+    while last < len(lines) and any(lengths[last : last + WINDOW_LINES]):
+        last += 1
+    return first, last
+
+
 def main_text(html: str | None) -> str:
     """The main text's blocks, parted by empty lines; empty if the page has none."""
     lines = page_lines(html or "")
-    marked = any(line.in_article for line in lines)
-    lengths = [line.plain if line.in_article or not marked else 0 for line in lines]
+    if any(line.in_article for line in lines):
+        lines = [line for line in lines if line.in_article]
+        first, last = article_span(lines)
+        return "\n\n".join(line.text for line in lines[first:last])
+    lengths = [line.plain for line in lines]
     surge = min(SURGE_CHARS, max([1, *lengths]))
     kept: list[str] = []
     inside = False
     for i, line in enumerate(lines):
         ahead = sum(lengths[i : i + WINDOW_LINES])
-        inside = ahead > 0 if inside else lengths[i] > 0 and (ahead >= surge or marked and line.heading)
-        if inside and (line.in_article or not marked):
+        inside = ahead > 0 if inside else lengths[i] > 0 and ahead >= surge
+        if inside:
             kept.append(line.text)
     return "\n\n".join(kept)
 

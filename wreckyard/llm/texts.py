@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Characters handed to a text function at once; a longer text is handed over alone.
 SLICE_CHARS = 2_000_000
+#: Strata of a sample that are broadcast; more of them are joined by shuffling.
+SMALL_STRATA = 10_000
 
 
 def documents(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +78,10 @@ def bounded_sample(rows: DataFrame, stratum: str, key: str, per_stratum: int) ->
     The choice is the same whenever it is computed, so a lost executor does not change it.
     """
     sizes = rows.groupBy(F.col(stratum).alias("stratum")).count()
-    share = sizes.select("stratum", F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("count")).alias("share"))
+    share = F.least(F.lit(1.0), F.lit(float(per_stratum)) / F.col("count"))
     draw = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    joined = rows.join(share, F.col(stratum) == F.col("stratum"))
+    limits = sizes.select("stratum", share.alias("share")).checkpoint()
+    # Few strata go to each worker, so that whole texts need not be shuffled to meet them.
+    limits = F.broadcast(limits) if limits.count() <= SMALL_STRATA else limits
+    joined = rows.join(limits, F.col(stratum) == F.col("stratum"))
     return joined.where(draw < F.col("share")).select(*[rows[c] for c in rows.columns])

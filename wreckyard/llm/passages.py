@@ -92,7 +92,7 @@ def matched_runs(known: DataFrame, n_words: int) -> DataFrame:
     runs = runs.select("doc_id", F.col("run.words").alias("word"), F.col("run.lengths").alias("n"), F.col("run.digests").alias("digest"), F.col("run.news").alias("new"))
     spots = runs.where("new").groupBy("digest").agg(
         F.min("doc_id").alias("first_doc"), F.min_by("word", "doc_id").alias("first_word"), F.max("doc_id").alias("last_doc"), F.max_by("word", "doc_id").alias("last_word")
-    ).where("first_doc < last_doc")
+    ).where("first_doc < last_doc").checkpoint()  # apart, so that a common digest can be split in the join
     first = F.col("doc_id") == F.col("first_doc")
     other = [F.when(first, F.col(f"last_{c}")).otherwise(F.col(f"first_{c}")).alias(f"other_{c}") for c in ("doc", "word")]
     return runs.drop("new").join(spots, "digest").select("doc_id", "word", "n", "first_doc", *other)

@@ -121,24 +121,34 @@ def first_accepted(candidates: DataFrame, order: Column | None = None) -> DataFr
        grouped ``min_by`` with a map-side partial step, so a pair repeated across
        thousands of polls is reduced before it shuffles and no task receives all
        of its copies.
-    2. Rounds: an entry that comes first among the remaining ones for both its id
-       and its hash is accepted; entries sharing a key with an accepted one are
-       removed. The earliest remaining entry always wins, so every round makes
-       progress; each chain of entries linked by shared keys adds one round.
-
-    Each round's winners and survivors are checkpointed to the session's shared
-    checkpoint folder, which cuts the lineage between rounds.
+    2. An entry whose id and hash no other pair has is accepted at once. Nearly all are.
+    3. Rounds over the disputed rest: an entry that comes first among the remaining
+       ones for both its id and its hash is accepted; entries sharing a key with an
+       accepted one are removed. The earliest remaining entry always wins, so every
+       round makes progress; each chain of entries linked by shared keys adds one round.
+
+    Results are checkpointed to the session's shared checkpoint folder, which cuts the
+    lineage between rounds.
     """
     seq = order if order is not None else feed_order()
     keyed = candidates.withColumn("_seq", seq)
     columns = keyed.columns
-    remaining = (
+    pairs = (
         keyed.groupBy("killmail_id", "kill_hash")
         .agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("_seq")).alias("_first"))
         .select("_first.*")
+        .checkpoint()
     )
     accepted: list[DataFrame] = []
-    while True:
+    remaining = pairs
+    for key in ("killmail_id", "kill_hash"):
+        shared = pairs.groupBy(key).count().where("count > 1").select(key, F.lit(True).alias(f"_shared_{key}"))
+        remaining = remaining.join(shared, key, "left")
+    disputed = F.col("_shared_killmail_id").isNotNull() | F.col("_shared_kill_hash").isNotNull()
+    remaining = remaining.withColumn("_disputed", disputed).select(*columns, "_disputed").checkpoint()
+    accepted.append(remaining.where(~F.col("_disputed")).drop("_disputed"))
+    remaining = remaining.where("_disputed").drop("_disputed")
+    while not remaining.isEmpty():
         by_id = Window.partitionBy("killmail_id").orderBy("_seq")
         by_hash = Window.partitionBy("kill_hash").orderBy("_seq")
         winners = (
@@ -149,14 +159,11 @@ def first_accepted(candidates: DataFrame, order: Column | None = None) -> DataFr
             .checkpoint()
         )
         accepted.append(winners)
-        rest = (
+        remaining = (
             remaining.join(winners.select("killmail_id"), "killmail_id", "left_anti")
             .join(winners.select("kill_hash"), "kill_hash", "left_anti")
             .checkpoint()
         )
-        if rest.isEmpty():
-            break
-        remaining = rest
     return reduce(DataFrame.unionByName, accepted).select(*columns).drop("_seq")
 
 

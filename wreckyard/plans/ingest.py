@@ -13,9 +13,10 @@ stages the accepted batch and writes dimensions, then attackers, then facts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckyard import defaults, schemas
@@ -32,9 +33,9 @@ from wreckyard.operators.names import (
 )
 from wreckyard.plans.warehouse import Warehouse, surrogate_key
 from wreckyard.session import configure
-from wreckyard.sources import TableSet, dedupe_details, explode_attackers, read_feed
+from wreckyard.sources import Landing, TableSet, dedupe_details, explode_attackers, open_landing, read_feed
 from wreckyard.sources.catalog import read_catalog
-from wreckyard.sources.details import DETAIL_KEY, flatten_details
+from wreckyard.sources.details import DETAIL_KEY, flatten_documents
 
 BELOW_FLOOR = "below_floor"
 
@@ -76,10 +77,11 @@ def plan_ingest(
     home_id: int,
     max_pages: int | None = None,
     floor: dt.datetime | None = None,
+    load_of: Callable[[Column], Column] | None = None,
 ) -> IngestPlan:
     """Plan a rescan: read pages, validate, drop known, pair, reject, accept first claims."""
     valid, rejected = read_entries(feed_pages, max_pages)
-    return plan_entries(valid, rejected, details, catalog, killmails, home_id, floor)
+    return plan_entries(valid, rejected, details, catalog, killmails, home_id, floor, load_of=load_of)
 
 
 def plan_entries(
@@ -91,6 +93,7 @@ def plan_entries(
     home_id: int,
     floor: dt.datetime | None = None,
     blocking: bool = False,
+    load_of: Callable[[Column], Column] | None = None,
 ) -> IngestPlan:
     """Plan from valid entries: drop known, pair with documents, reject, accept first claims.
 
@@ -99,6 +102,10 @@ def plan_entries(
     With ``blocking``, an entry still waiting for its document holds its id and
     hash: later entries sharing either key wait too (a stream uses this so that
     late documents cannot change which entry wins).
+
+    With ``load_of``, the result is that of several loads in turn: it gives the number of
+    the first load after a time. An entry belongs to the load that first has both the entry
+    and its document, and entries of earlier loads are accepted first.
     """
     entries = feed_ops.mark_known(valid, killmails)
     unknown = entries.where(~F.col("known")).drop("known")
@@ -106,22 +113,25 @@ def plan_entries(
     wanted = unknown.select(*DETAIL_KEY).distinct()
     # The documents of this run, materialised once for the facts and the attackers.
     docs = dedupe_details(details.join(wanted, DETAIL_KEY, "left_semi")).checkpoint()
-    flat = flatten_details(docs.withColumnRenamed("first_landed_at", "landed_at")).drop("first_landed_at")
+    flat = flatten_documents(docs)
     paired = unknown.join(flat, DETAIL_KEY)
     if floor is not None:
         below = F.col("kill_datetime") < wall_clock(floor)
         paired = paired.withColumn("reason", F.when(F.col("reason").isNull() & below, F.lit(BELOW_FLOOR)).otherwise(F.col("reason")))
     good = paired.where(F.col("reason").isNull())
+    order = feed_ops.feed_order()
+    if load_of is not None:
+        order = F.struct(F.greatest(load_of(F.col("fetched_at")), load_of(F.col("first_landed_at"))).alias("load"), *feed_ops.FEED_ORDER)
     if blocking:
         waiting = unknown.join(flat.select(*DETAIL_KEY), DETAIL_KEY, "left_anti")
         contenders = good.withColumn("_blocker", F.lit(False)).unionByName(
             waiting.withColumn("_blocker", F.lit(True)), allowMissingColumns=True
         )
-        accepted_entries = feed_ops.first_accepted(contenders).where(~F.col("_blocker")).drop("_blocker")
+        accepted_entries = feed_ops.first_accepted(contenders, order).where(~F.col("_blocker")).drop("_blocker")
     else:
-        accepted_entries = feed_ops.first_accepted(good)
+        accepted_entries = feed_ops.first_accepted(good, order)
 
-    resolved = resolve_accepted(accepted_entries, catalog, home_id)
+    resolved = resolve_accepted(accepted_entries, catalog, home_id, order)
     attackers = resolve_attackers(docs.join(accepted_entries.select(*DETAIL_KEY), DETAIL_KEY, "left_semi"), catalog)
     return IngestPlan(entries, rejected, unknown, paired, resolved, attackers)
 
@@ -140,7 +150,7 @@ def _current(catalog: DataFrame, kind: str, ids: DataFrame | None = None) -> Dat
     return read_catalog(rows).select("id", "name", "group_id")
 
 
-def resolve_accepted(accepted: DataFrame, catalog: DataFrame, home_id: int) -> DataFrame:
+def resolve_accepted(accepted: DataFrame, catalog: DataFrame, home_id: int, order: Column) -> DataFrame:
     """Names of an accepted entry's system, victim, corporation, ship and ship group.
 
     No join is hinted: Spark broadcasts a side whose measured size is under the
@@ -160,7 +170,7 @@ def resolve_accepted(accepted: DataFrame, catalog: DataFrame, home_id: int) -> D
         kill_type(F.col("victim_corporation_id"), home_id).alias("kill_type"),
         F.col("attacker_count").cast("bigint").alias("attacker_rows"),
         "victim_character_id", "victim_corporation_id", "solar_system_id", "ship_type_id",
-        feed_ops.feed_order().alias("feed_seq"),
+        order.alias("feed_seq"),
         "run_id", "corporation_id", "page", "pos",
     )
 
@@ -318,24 +328,25 @@ def merge_ships(wh: Warehouse, seen: DataFrame) -> DataFrame:
 # -- jobs ----------------------------------------------------------------------
 
 
-def open_warehouse(spark: SparkSession, landing: str, warehouse: str) -> tuple[TableSet, Warehouse]:
+def open_warehouse(spark: SparkSession, landing: str, warehouse: str) -> tuple[TableSet | Landing, Warehouse]:
     """Landed inputs (feed pages, details, catalog) at ``landing`` and the writable warehouse at ``warehouse``.
 
+    The inputs are Parquet tables or folders of JSON lines (see :func:`open_landing`).
     The warehouse is written in place; it must already be in the warehouse layout
     (see :meth:`Warehouse.import_tables` for a one-time migration of stored tables).
     """
     configure(spark)
-    return TableSet(spark, landing), Warehouse(spark, warehouse)
+    return open_landing(spark, landing), Warehouse(spark, warehouse)
 
 
-def home_id_of(src: TableSet) -> int:
+def home_id_of(src: TableSet | Landing) -> int:
     from wreckyard.operators.names import home_corporation_id
 
     return home_corporation_id(src.feed_pages, src.catalog)
 
 
 def run_ingest(
-    src: TableSet, wh: Warehouse, max_pages: int | None = None, floor: dt.datetime | None = None
+    src: TableSet | Landing, wh: Warehouse, max_pages: int | None = None, floor: dt.datetime | None = None
 ) -> IngestResult:
     """Plan against the warehouse's facts and apply the plan."""
     plan = plan_ingest(src.feed_pages, src.details, src.catalog, wh.read("killmails"), home_id_of(src), max_pages, floor)
@@ -496,6 +507,9 @@ def cut_at_exhausted_page(spark: SparkSession, path: str) -> DataFrame:
 
 KNOWN, STORED, PENDING, REJECTED = "known", "stored", "pending", "rejected"
 
+#: Ids in one partition of the ledger.
+LEDGER_RANGE = 1_000_000
+
 
 def plan_ledger(plan: IngestPlan, details: DataFrame) -> DataFrame:
     """Outcome per valid feed killmail id: known, stored, pending or rejected with a reason.
@@ -545,27 +559,34 @@ def parse_event_time_col():
     return parse_event_time(F.col("killmail_time"))
 
 
-def write_ledger(wh: Warehouse, ledger: DataFrame, processed_at: dt.datetime) -> DataFrame:
-    """Merge outcomes into the ``killmail_tracker`` table, keeping the latest per id."""
-    new = ledger.withColumn("processed_at", wall_clock(processed_at)).select(
-        *schemas.KILLMAIL_TRACKER.fieldNames()
-    )
-    merged = new
-    if wh.has("killmail_tracker"):
-        merged = wh.read("killmail_tracker").unionByName(new)
-    latest = merged.groupBy("killmail_id").agg(
-        F.max_by(F.struct(*[c for c in schemas.KILLMAIL_TRACKER.fieldNames() if c != "killmail_id"]), "processed_at").alias("t")
-    ).select("killmail_id", "t.*")
-    wh.replace("killmail_tracker", latest)
-    return wh.read("killmail_tracker")
-
+def write_ledger(wh: Warehouse, ledger: DataFrame, processed_at: dt.datetime) -> None:
+    """Merge outcomes into the ``killmail_tracker`` table, keeping the latest per id.
 
-def ingest_ledger(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
-    """Run the uncapped rescan and record each feed id's outcome in the ledger."""
-    src, wh = open_warehouse(spark, landing, warehouse)
+    The table is partitioned by ranges of ids. Upstream ids rise with time, so a run
+    rewrites the few ranges it has outcomes for and leaves older ones as they are.
+    """
+    columns, part = schemas.KILLMAIL_TRACKER.fieldNames(), schemas.ID_PARTITION
+    id_range = F.expr(f"killmail_id div {LEDGER_RANGE}").alias(part)
+    new = ledger.withColumn("processed_at", wall_clock(processed_at)).select(*columns, id_range)
+    touched = [r[0] for r in new.select(part).distinct().collect()]
+    merged = wh.read("killmail_tracker").where(F.col(part).isin(touched)).unionByName(new)
+    latest = merged.groupBy(part, "killmail_id").agg(F.max_by(F.struct(*columns[1:]), "processed_at").alias("t"))
+    wh.replace_partitions("killmail_tracker", latest.select("killmail_id", "t.*", part))
+
+
+def ingest_with_ledger(
+    src: TableSet | Landing, wh: Warehouse, load_of: Callable[[Column], Column] | None = None
+) -> tuple[IngestPlan, IngestResult, DataFrame]:
+    """Run the uncapped rescan and record each feed id's outcome; also returns the outcomes."""
     at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    plan = plan_ingest(src.feed_pages, src.details, src.catalog, wh.read("killmails"), home_id_of(src), None)
+    plan = plan_ingest(src.feed_pages, src.details, src.catalog, wh.read("killmails"), home_id_of(src), load_of=load_of)
     ledger = wh.stage(plan_ledger(plan, src.details), "ledger")
-    apply_ingest(wh, plan, at)
+    result = apply_ingest(wh, plan, at)
     write_ledger(wh, ledger, at)
+    return plan, result, ledger
+
+
+def ingest_ledger(spark: SparkSession, landing: str, warehouse: str) -> DataFrame:
+    """Run the uncapped rescan and return the outcome it records for each feed id."""
+    _, _, ledger = ingest_with_ledger(*open_warehouse(spark, landing, warehouse))
     return ledger.select("killmail_id", "kill_hash", "status", "is_processed", "kill_datetime", "error_message")

@@ -64,7 +64,7 @@ def point_at_survivors(wh: Warehouse, table: str, changes: dict[str, DataFrame],
         if dimension == "pilots" and "pilot_name" in rows.columns:
             moved = moved.withColumn("pilot_name", F.coalesce("_name", "pilot_name"))
         moved = moved.drop("_id", "_name")
-    wh.replace_months(table, moved.select(*rows.columns))
+    wh.replace_partitions(table, moved.select(*rows.columns))
 
 
 def rename_members(wh: Warehouse, catalog: DataFrame) -> DataFrame:

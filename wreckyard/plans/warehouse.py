@@ -4,22 +4,24 @@ Layout under ``root``: one ``<table>.parquet`` folder per table; ``killmails`` a
 ``killmail_attackers`` are partitioned by ``kill_month`` (``yyyy-MM`` of the kill).
 Writes follow a replay-safe order: dimensions, then attackers, then facts, each
 anti-joined on its own key, so a job that dies part-way can simply be rerun.
-Rewrites (ships, backfilled months, deletions) are staged to a run folder first
-and then replace only what they touch, since a path cannot be overwritten while
-it is being read.
+Rewritten months are staged in the session's work folder first and then replace only
+what they touch, since a path cannot be overwritten while it is being read. A whole
+table is replaced by writing the new copy beside the old one and then renaming both, so
+one of them is whole at any moment. The old copy stays in ``_replaced``, where its owner
+may remove it.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wreckyard import schemas
 from wreckyard.functions import month_label
+from wreckyard.session import new_run_folder
 from wreckyard.sources import TableSet
 from wreckyard.sources.tables import is_missing
 
@@ -71,6 +73,17 @@ class Warehouse(TableSet):
         ).parquet(wh.path("killmail_attackers"))
         return wh
 
+    @classmethod
+    def create(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse at ``root``, with an empty, typed table for each one it lacks."""
+        wh = cls(spark, root)
+        for name in schemas.WAREHOUSE:
+            if not wh.has(name):
+                # Partitioned tables keep their schema in an empty file of the partition for null.
+                nowhere = f"/{schemas.PARTITIONED[name]}=__HIVE_DEFAULT_PARTITION__" if name in schemas.PARTITIONED else ""
+                spark.createDataFrame([], schemas.TABLES[name]).write.mode("append").parquet(wh.path(name) + nowhere)
+        return wh
+
     # -- generic writes --------------------------------------------------------
     def has(self, name: str) -> bool:
         try:
@@ -78,45 +91,72 @@ class Warehouse(TableSet):
         except AnalysisException as error:
             if not is_missing(error):
                 raise
-            return False
+            return not self._exists(self.path(name)) and self._restored(name)
         return True
 
     def read(self, name: str) -> DataFrame:
         """Scan one table; one that no job has written yet is empty."""
         if name not in schemas.TABLES or self.has(name):
             return super().read(name)
-        month = [T.StructField(schemas.MONTH_PARTITION, T.StringType())] if name in schemas.PARTITIONED else []
-        return self.spark.createDataFrame([], T.StructType([*schemas.TABLES[name].fields, *month]))
+        return self.spark.createDataFrame([], schemas.stored(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows; facts are written into their month partitions."""
+        """Append rows, each into its partition if the table has any."""
         writer = df.write.mode("append")
         if name in schemas.PARTITIONED:
-            writer = writer.partitionBy(schemas.MONTH_PARTITION)
+            writer = writer.partitionBy(schemas.PARTITIONED[name])
         writer.parquet(self.path(name))
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
-        """Write ``df`` to a fresh staging folder and return it read back.
+        """Write ``df`` to a fresh folder of the session's work folder and return it read back.
 
         Materialising a batch before writing keeps later appends from changing
         what the batch is (lazy plans would otherwise re-read their own output).
         """
-        path = f"{self.root}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+        path = new_run_folder(self.spark, label)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a whole (small) table: stage, then overwrite from the staged copy."""
-        staged = self.stage(df, name)
-        staged.write.mode("overwrite").parquet(self.path(name))
-
-    def replace_months(self, name: str, df: DataFrame) -> None:
-        """Overwrite exactly the month partitions present in ``df`` (dynamic overwrite)."""
+        """Replace a whole unpartitioned table; a run that dies on the way leaves the old copy or the new one."""
+        version = f"{name}-{time.time_ns():020d}"
+        df.write.parquet(new := f"{self.root}/_new/{version}")
+        if self._exists(self.path(name)):
+            self._rename(self.path(name), f"{self.root}/_replaced/{version}")
+        self._rename(new, self.path(name))
+
+    def _files(self, path: str):
+        """Hadoop's file system of ``path`` and the path in its form."""
+        jvm = self.spark.sparkContext._jvm
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        return at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), at
+
+    def _exists(self, path: str) -> bool:
+        files, at = self._files(path)
+        return files.exists(at)
+
+    def _rename(self, old: str, new: str) -> None:
+        files, source = self._files(old)
+        _, target = self._files(new)
+        files.mkdirs(target.getParent())
+        if not files.rename(source, target):
+            raise OSError(f"cannot rename {old} to {new}")
+
+    def _restored(self, name: str) -> bool:
+        """Put back the last copy of a table whose replacement was interrupted between its two renames."""
+        files, pattern = self._files(f"{self.root}/_replaced/{name}-{'[0-9]' * 20}")
+        copies = sorted(status.getPath().toString() for status in files.globStatus(pattern) or [])
+        if copies:
+            self._rename(copies[-1], self.path(name))
+        return bool(copies)
+
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Overwrite exactly the partitions present in ``df`` (dynamic overwrite)."""
         staged = self.stage(df, name)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(schemas.MONTH_PARTITION)
+            .partitionBy(schemas.PARTITIONED[name])
             .parquet(self.path(name))
         )
 

@@ -124,6 +124,17 @@ TABLES: dict[str, T.StructType] = {
     "killmail_tracker": KILLMAIL_TRACKER,
 }
 
-# Facts are stored partitioned by this month label of their kill time.
+LANDED = ("feed_pages", "details", "catalog", "roster_lines")
+WAREHOUSE = tuple(name for name in TABLES if name not in LANDED)
+
+# Facts are stored partitioned by the month label of their kill time, the ledger by ranges of ids.
 MONTH_PARTITION = "kill_month"
-PARTITIONED = ("killmails", "killmail_attackers")
+ID_PARTITION = "id_range"
+PARTITIONED = {"killmails": MONTH_PARTITION, "killmail_attackers": MONTH_PARTITION, "killmail_tracker": ID_PARTITION}
+
+
+def stored(name: str) -> T.StructType:
+    """The declared columns of a table and its partition column, if it has one."""
+    kinds = {MONTH_PARTITION: T.StringType(), ID_PARTITION: T.LongType()}
+    partition = [T.StructField(PARTITIONED[name], kinds[PARTITIONED[name]])] if name in PARTITIONED else []
+    return T.StructType([*TABLES[name].fields, *partition])

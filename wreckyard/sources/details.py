@@ -51,13 +51,17 @@ def rejection_reason(d: DataFrame) -> Column:
 
 
 def flatten_details(details: DataFrame) -> DataFrame:
+    """Landed documents, one for each kill, to typed fact columns (see :func:`flatten_documents`)."""
+    return flatten_documents(dedupe_details(details))
+
+
+def flatten_documents(d: DataFrame) -> DataFrame:
     """Deduplicated documents to typed fact columns with a rejection ``reason``.
 
     Columns: killmail_id, kill_hash, kill_datetime, solar_system_id,
     victim_character_id, victim_corporation_id, ship_type_id, attacker_count,
     reason, first_landed_at.
     """
-    d = dedupe_details(details)
     return d.select(
         "killmail_id",
         "kill_hash",

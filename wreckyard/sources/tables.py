@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wreckyard import schemas
 
@@ -33,15 +32,21 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         """Scan one table with its declared columns and types.
 
-        The facts' ``kill_month`` partition column is kept when the table has one.
+        A table's partition column, such as the facts' ``kill_month``, is kept if it is there.
+        A folder without files is an empty table.
         """
-        df = self.spark.read.parquet(self.path(name))
         declared = schemas.TABLES.get(name)
+        try:
+            df = self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if declared is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            df = self.spark.read.schema(schemas.stored(name)).parquet(self.path(name))
         if declared is None:
             return df
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields]
-        if schemas.MONTH_PARTITION in df.columns:
-            cols.append(F.col(schemas.MONTH_PARTITION))
+        if (partition := schemas.PARTITIONED.get(name)) in df.columns:
+            cols.append(F.col(partition).cast(schemas.stored(name)[partition].dataType).alias(partition))
         return df.select(*cols)
 
     def read_evolved(self, name: str) -> DataFrame:
@@ -52,10 +57,7 @@ class TableSet:
         failing or widening the schema by sampling. The month partition column is
         declared too, so partition pruning still applies.
         """
-        declared = schemas.TABLES[name]
-        if name in schemas.PARTITIONED:
-            declared = T.StructType([*declared.fields, T.StructField(schemas.MONTH_PARTITION, T.StringType())])
-        return self.spark.read.schema(declared).parquet(self.path(name))
+        return self.spark.read.schema(schemas.stored(name)).parquet(self.path(name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.TABLES:

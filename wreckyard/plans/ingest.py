@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,7 @@ class IngestPlan:
     paired: DataFrame  # unknown entries with their flattened detail and its ``reason``
     accepted: DataFrame  # accepted entries with resolved names (``ACCEPTED_COLUMNS`` and more)
     attackers: DataFrame  # attacker rows of accepted entries (``ATTACKER_COLUMNS`` and more)
+    docs: DataFrame  # documents of the unknown entries, one for each
 
 
 def read_entries(feed_pages: DataFrame, max_pages: int | None) -> tuple[DataFrame, DataFrame]:
@@ -133,7 +134,7 @@ def plan_entries(
 
     resolved = resolve_accepted(accepted_entries, catalog, home_id, order)
     attackers = resolve_attackers(docs.join(accepted_entries.select(*DETAIL_KEY), DETAIL_KEY, "left_semi"), catalog)
-    return IngestPlan(entries, rejected, unknown, paired, resolved, attackers)
+    return IngestPlan(entries, rejected, unknown, paired, resolved, attackers, docs)
 
 
 def _current(catalog: DataFrame, kind: str, ids: DataFrame | None = None) -> DataFrame:
@@ -404,17 +405,22 @@ def upsert_ships(spark: SparkSession, landing: str, warehouse: str) -> DataFrame
 # -- early stop ----------------------------------------------------------------
 
 
-def early_stop_entries(plan: IngestPlan, watermark: dt.datetime | None) -> DataFrame:
+def early_stop_entries(plan: IngestPlan, watermark: dt.datetime | None, accepted: DataFrame | None = None) -> DataFrame:
     """Valid read entries with the three flags that end an early-stop feed.
 
-    ``known``: stored, or claimed by an accepted entry earlier in feed order.
+    ``known``: stored, or claimed by an accepted entry earlier in the order.
     ``stale``: not known, and its detail's time is at or before ``watermark``.
     ``loads``: accepted as new.
+
+    ``accepted`` replaces the plan's own acceptance in feed order; it has ``poll_seq``, as
+    the plan's entries then do too.
     """
-    seq = feed_ops.feed_order()
     keys = ["run_id", "corporation_id", "page", "pos"]
-    entries = plan.entries.withColumn("_seq", seq)
-    acc = plan.accepted.select(*keys, *DETAIL_KEY, F.col("feed_seq").alias("_a_seq"))
+    if accepted is None:
+        entries, accepted = plan.entries.withColumn("_seq", feed_ops.feed_order()), plan.accepted.withColumnRenamed("feed_seq", "poll_seq")
+    else:
+        entries = plan.entries.withColumnRenamed("poll_seq", "_seq")
+    acc = accepted.select(*keys, *DETAIL_KEY, F.col("poll_seq").alias("_a_seq"))
     loads = acc.select(*keys).withColumn("loads", F.lit(True))
     by_id = entries.select(*keys, "killmail_id", "_seq").join(acc.select("killmail_id", "_a_seq"), "killmail_id")
     by_hash = entries.select(*keys, "kill_hash", "_seq").join(acc.select("kill_hash", "_a_seq"), "kill_hash")
@@ -456,13 +462,30 @@ def plan_since_watermark(
     feed_pages: DataFrame, details: DataFrame, catalog: DataFrame, killmails: DataFrame, home_id: int,
     watermark: dt.datetime, max_pages: int | None = None,
 ) -> IngestPlan:
-    """The rescan plan restricted to entries an early-stop poller reaches."""
+    """The rescan plan restricted to entries an early-stop poller reaches.
+
+    The poller takes feeds one after the other, by their first fetch, and an entry that it
+    never reaches claims nothing: a later feed may load the same kill. So acceptance and cuts
+    are worked out in turns, each from the last one's result, until neither changes. Every
+    turn settles at least one more feed; feeds that share no disputed entry settle together.
+    """
     plan = plan_ingest(feed_pages, details, catalog, killmails, home_id, max_pages)
     keys = ["run_id", "corporation_id", "page", "pos"]
-    survivors = early_stop_survivors(early_stop_entries(plan, watermark)).select(*keys)
-    accepted = plan.accepted.join(survivors, keys, "left_semi")
-    attackers = plan.attackers.join(accepted.select(*DETAIL_KEY), DETAIL_KEY, "left_semi")
-    return IngestPlan(plan.entries, plan.rejected_entries, plan.unknown, plan.paired, accepted, attackers)
+    starts = plan.entries.groupBy(*feed_ops.FEED_KEY).agg(F.min("fetched_at").alias("_start"))
+    poll_seq = F.struct("_start", *keys).alias("poll_seq")
+    entries = plan.entries.join(starts, feed_ops.FEED_KEY).select(*plan.entries.columns, poll_seq).checkpoint()
+    good = plan.paired.where(F.col("reason").isNull()).join(entries.select(*keys, "poll_seq"), keys).checkpoint()
+    plan = replace(plan, entries=entries)
+    reached = entries.select(*keys)
+    while True:
+        accepted = feed_ops.first_accepted(good.join(reached, keys, "left_semi"), F.col("poll_seq"))
+        survivors = early_stop_survivors(early_stop_entries(plan, watermark, accepted)).select(*keys).checkpoint()
+        if survivors.count() == reached.count() and survivors.join(reached, keys, "left_anti").isEmpty():
+            break
+        reached = survivors
+    resolved = resolve_accepted(accepted, catalog, home_id, feed_ops.feed_order())
+    attackers = resolve_attackers(plan.docs.join(accepted.select(*DETAIL_KEY), DETAIL_KEY, "left_semi"), catalog)
+    return replace(plan, accepted=resolved, attackers=attackers)
 
 
 def ingest_since_watermark(

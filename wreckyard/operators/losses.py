@@ -72,6 +72,9 @@ def ship_losses(
     home = corporations.where(F.lower("corporation_name") == F.lit(corporation.lower())).select(
         F.col("corporation_id").alias("victim_corporation_id")
     )
+    if since is not None and schemas.MONTH_PARTITION in killmails.columns:
+        # Opens only the month folders that can hold such losses.
+        killmails = killmails.where(F.col(schemas.MONTH_PARTITION) >= F.lit(f"{since:%Y-%m}"))
     facts = killmails.select(
         "killmail_id", "kill_hash", "kill_datetime", "system_id", "pilot_id", "ship_id",
         "value", "victim_corporation_id",

@@ -39,6 +39,13 @@ def month_facts(killmails: DataFrame, year: int, month: int) -> DataFrame:
     return killmails.where(cond)
 
 
+def month_attackers(attackers: DataFrame, year: int, month: int) -> DataFrame:
+    """Attackers that can belong to kills of one month: those of its partition, if the table has any."""
+    if schemas.MONTH_PARTITION not in attackers.columns:
+        return attackers
+    return attackers.where(F.col(schemas.MONTH_PARTITION) == F.lit(f"{year:04d}-{month:02d}"))
+
+
 def _sum_of(kind: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("kill_type") == kind, F.col("value"))), zero()).cast(schemas.SUM_VALUE)
 

@@ -167,7 +167,7 @@ def monthly_sections(
         "hourly_kills": hourly,
         "peak_hour": month_ops.peak_hour(hourly),
         "top_ship_types": month_ops.top_ship_types(facts, t.systems, t.pilots, t.ships, t.ship_types, defaults.TOP_SHIP_TYPES),
-        "top_pilots": month_ops.top_pilots(facts, t.killmail_attackers, t.corporations, corporation, defaults.TOP_PILOTS),
+        "top_pilots": month_ops.top_pilots(facts, month_ops.month_attackers(t.killmail_attackers, year, month), t.corporations, corporation, defaults.TOP_PILOTS),
     }
     charts = {
         "daily_kills": chart_series(daily.withColumn("label", F.date_format("day", "MM-dd")), "day", "label", "kills"),

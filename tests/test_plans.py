@@ -57,7 +57,7 @@ def test_windows_push_time_bounds_to_the_scan(spark, data_root):
 def test_reports_open_only_their_months_of_both_facts(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     root = Warehouse.import_tables(TableSet(spark, folder), new_run_folder(spark, "plan-test")).root
-    for job, facts in ((monthly.top_pilots, 2), (leaderboards.top_players_30d, 1)):
+    for job, facts in ((monthly.top_pilots, 2), (leaderboards.recent_losses, 1)):
         text = plan_text(job(spark, root))
         filters = [line for line in text.splitlines() if line.startswith("PartitionFilters:") and "kill_month" in line]
         assert len(filters) >= facts, text

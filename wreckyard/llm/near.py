@@ -13,11 +13,12 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wreckyard.llm.components import connected_components
 from wreckyard.llm.texts import documents, map_texts
+from wreckyard.session import new_run_folder
 
 SHINGLE_WORDS = 5
 #: Linked from so many hundredths of the union on.
@@ -62,24 +63,29 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 
 
 def sketch_texts(docs: DataFrame) -> DataFrame:
-    """For each document: size and digest of its set, its band keys and registers."""
+    """For each document: size and digest of its set, and its registers.
+
+    The low bytes of all registers come before the high ones, which are nearly all
+    equal, so that Spark's compression halves what is shuffled.
+    """
 
     def work(texts):
-        out = [], [], [], []
+        out = [], [], []
         for text in texts:
             elements = shingles(text)
-            values = len(elements), xxhash.xxh3_128_digest(elements.tobytes()), [], b""
-            if len(elements):
-                registers = sketch(elements)
-                bands = registers[: BANDS * BAND_REGISTERS].reshape(BANDS, -1)
-                keys = [xxhash.xxh3_64_intdigest(b.tobytes(), i) for i, b in enumerate(bands)]
-                values = *values[:2], np.array(keys, np.uint64).view(np.int64).tolist(), registers.tobytes()
-            for column, value in zip(out, values, strict=True):
+            registers = sketch(elements).astype("<u2").view(np.uint8).reshape(-1, 2).T.tobytes() if len(elements) else b""
+            for column, value in zip(out, (len(elements), xxhash.xxh3_128_digest(elements.tobytes()), registers), strict=True):
                 column.append(value)
         return out
 
     ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    return map_texts(ids, ["doc_id"], "text", lambda: work, "n_shingles long, content binary, bands array<long>, registers binary", binary=True)
+    return map_texts(ids, ["doc_id"], "text", lambda: work, "n_shingles long, content binary, registers binary", binary=True)
+
+
+def band_keys(registers: str) -> Column:
+    """One key for each band of a sketch, equal where all registers of the band are."""
+    part = lambda band, plane: F.substring(registers, plane * REGISTERS + band * BAND_REGISTERS + 1, BAND_REGISTERS)
+    return F.array(*[F.xxhash64(F.lit(band), part(band, 0), part(band, 1)) for band in range(BANDS)])
 
 
 def likely_similarity(ahead: np.ndarray, behind: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
@@ -104,13 +110,25 @@ def likely_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     def estimate(batches):
         for part in batches:
             if len(part):
-                a, b = (np.frombuffer(b"".join(part[f"registers_{s}"]), np.uint16).reshape(-1, REGISTERS) for s in ("a", "b"))
+                planes = (np.frombuffer(b"".join(part[f"registers_{s}"]), np.uint8).reshape(-1, 2, REGISTERS) for s in ("a", "b"))
+                a, b = (p[:, 0] + p[:, 1].astype(np.uint16) * 256 for p in planes)
                 likely = likely_similarity((a > b).sum(axis=1), (a < b).sum(axis=1), part["n_a"].to_numpy(float), part["n_b"].to_numpy(float))
                 yield pd.DataFrame({"a": part["a"], "b": part["b"], "likely": likely})[likely >= LIKELY]
 
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(estimate, "a long, b long, likely double")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """``rows`` from a table of their own.
+
+    Unlike a checkpoint's, its size is known to Spark, which then broadcasts narrow rows
+    where they are few, instead of shuffling whole texts and sets to meet them.
+    """
+    folder = new_run_folder(rows.sparkSession, "similar")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
 def full_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
     """(doc_id, shingles) of the documents in ``ids``, read from their texts again."""
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi")
@@ -133,11 +151,12 @@ def pairs_apart(sets: DataFrame, component: DataFrame) -> DataFrame:
     in both by at least the rest of their intersection. Only pairs for which that leaves
     room for a link meet, so the shingles that a whole group shares bring few together.
     """
-    each = sets.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    sizes = component.join(sets.select("doc_id", F.size("shingles").alias("n")), "doc_id")
+    each = sets.join(component, "doc_id", "left_semi").select("doc_id", F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count("*").alias("owners")).where("owners > 1")
     common_first = Window.partitionBy("doc_id").orderBy(F.desc("owners"), F.desc("shingle"))
-    early = each.join(shared, "shingle").withColumn("room", F.row_number().over(common_first)).where(100 * F.col("room") >= SIMILAR_PERCENT * F.col("n"))
-    early = early.join(component, "doc_id").select("shingle", "doc_id", "n", "room", "component")
+    early = each.join(shared, "shingle").withColumn("room", F.row_number().over(common_first))
+    early = early.join(sizes, "doc_id").where(100 * F.col("room") >= SIMILAR_PERCENT * F.col("n"))
     a, b = early.alias("a"), early.alias("b")
     room = F.least("a.room", "b.room")
     could = (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & (100 * room >= SIMILAR_PERCENT * (F.col("a.n") + F.col("b.n") - room))
@@ -159,25 +178,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     every remaining link without comparing a large group of near copies in pairs.
     """
     sketches = sketch_texts(docs).checkpoint()
-    nodes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"))
-    distinct = sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
-
-    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
+    nodes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"), F.any_value("registers").alias("registers"))
+    banded = nodes.select(F.col("node").alias("doc_id"), F.explode(band_keys("registers")).alias("band"))
     # Exclusive-or with a number of the bucket's own puts its members in an order of its own.
     order = F.shiftrightunsigned(F.xxhash64("band"), 1)
     stars = banded.groupBy("band").agg(F.min(F.col("doc_id").bitwiseXOR(order)).alias("first"), F.count("*").alias("n")).where("n > 1")
     stars = stars.select("band", F.col("first").bitwiseXOR(order).alias("star"))
     members = banded.join(stars, "band").checkpoint()
     met = members.where("doc_id <> star").select(F.col("doc_id").alias("a"), F.col("star").alias("b")).distinct()
-    likely = likely_pairs(met, distinct).checkpoint()
-    sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), docs)
-    joined = connected_components(confirmed_links(likely.select("a", "b"), sets)).checkpoint()
+    likely = written(likely_pairs(met, sketches.where("n_shingles > 0")).select("a", "b"))
+    # Every member ends up in a likely pair or among those left apart, so texts are read once for both.
+    sets = full_sets(written(members.select("doc_id").distinct()), docs)
+    joined = connected_components(confirmed_links(likely, sets)).checkpoint()
 
     parts = members.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     apart = parts.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    rest = parts.join(apart, "band", "left_semi").select("doc_id", "component").distinct().checkpoint()
-    sets = full_sets(rest.select("doc_id"), docs)
-    left = confirmed_links(pairs_apart(sets, rest).checkpoint(), sets)
+    rest = parts.join(apart, "band", "left_semi").select("doc_id", "component").distinct()
+    left = confirmed_links(written(pairs_apart(sets, written(rest))), sets)
     # What these links add is a graph of whole components, far smaller than that of the documents.
     merged = connected_components(left.select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 

@@ -47,6 +47,7 @@ JOBS = {
     "missing_attackers": diagnostics.missing_attackers,
     "missing_corporation": diagnostics.missing_corporation,
     "repeated_attackers": diagnostics.repeated_attackers,
+    "reconcile_warehouse": diagnostics.reconcile_warehouse,
     "read_feed": landing.read_feed,
     "validate_feed": landing.validate_feed,
     "read_catalog": landing.read_catalog,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckyard.operators import warehouse as ops
+from wreckyard.operators.reconcile import reconcile
 from wreckyard.session import configure
 from wreckyard.sources import TableSet
 
@@ -56,3 +57,8 @@ def evolved_facts(spark: SparkSession, path: str) -> DataFrame:
     rows are what :func:`wreckyard.plans.backfill.backfill_corporations` repairs.
     """
     return TableSet(configure(spark), path).read_evolved("killmails")
+
+
+def reconcile_warehouse(spark: SparkSession, path: str) -> DataFrame:
+    """Stored fields that the landed document of their kill contradicts: errors a load left behind."""
+    return reconcile(_tables(spark, path))

@@ -326,3 +326,18 @@ def monthly_active_pilots(killmails: DataFrame, attackers: DataFrame, pilots: Da
 def isk_labels(killmails: DataFrame) -> DataFrame:
     """Money label of every stored fact's value."""
     return killmails.select("killmail_id", isk_label(F.col("value")).alias("value_label"))
+
+
+def changes_since(killmails: DataFrame, published: DataFrame) -> DataFrame:
+    """Months with kills stored since their report, ``published`` (month, published_at), and their figures then and now.
+
+    A kill without a load time counts as stored before.
+    """
+    facts = killmails.withColumn("month", month_label(F.col("kill_datetime"))).join(published, "month")
+    late = F.coalesce(F.col("created_at") >= F.col("published_at"), F.lit(False))
+    figures = []
+    for kind, count, value in ((KILL, "kills", "destroyed_value"), (LOSS, "losses", "lost_value")):
+        for prefix, among in (("published_", (F.col("kill_type") == kind) & ~late), ("", F.col("kill_type") == kind)):
+            figures += [F.count_if(among).alias(prefix + count), F.coalesce(F.sum(F.when(among, F.col("value"))), zero()).cast(schemas.SUM_VALUE).alias(prefix + value)]
+    months = facts.groupBy("month").agg(F.count_if(late).alias("late_killmails"), *figures).where("late_killmails > 0")
+    return months.select("month", "late_killmails", *[p + c for c in ("kills", "losses", "destroyed_value", "lost_value") for p in ("published_", "")])

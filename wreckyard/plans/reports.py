@@ -20,11 +20,13 @@ from wreckyard import defaults
 from wreckyard.functions import chart_series, wall_clock
 from wreckyard.operators import losses as loss_ops
 from wreckyard.operators import monthly as month_ops
+from wreckyard.operators.corporations import corporation_report, tracked_corporations
 from wreckyard.plans.leaderboards import selected_losses
 from wreckyard.session import configure, new_run_folder
 from wreckyard.sources import TableSet
+from wreckyard.sources.roster import read_roster_text
 
-LEADERBOARD, MONTHLY = "leaderboard", "monthly"
+LEADERBOARD, MONTHLY, CORPORATION = "leaderboard", "monthly", "corporation"
 #: Subjects of the monthly reports.
 WHOLE_REPORT, CARDS = "report", "cards"
 KEY = ["kind", "subject", "period"]
@@ -40,15 +42,16 @@ def _overwrite_period(df: DataFrame, path: str) -> None:
 
 
 def write_report(
-    sections: dict[str, DataFrame], charts: dict[str, DataFrame], out: str, kind: str, subject: str, period: str
+    sections: dict[str, DataFrame], charts: dict[str, DataFrame], out: str, kind: str, subject: str, period: str,
+    at: dt.datetime | None = None,
 ) -> DataFrame:
     """Publish sections and chart series of one report; returns the manifest rows.
 
     ``charts`` maps a chart name to a frame with ``labels`` and ``values`` columns
-    (see :func:`wreckyard.functions.chart_series`).
+    (see :func:`wreckyard.functions.chart_series`). ``at`` is the recorded time of publication, now by default.
     """
     spark = next(iter(sections.values())).sparkSession
-    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     def tagged(df: DataFrame) -> DataFrame:
         return df.withColumns({"kind": F.lit(kind), "subject": F.lit(subject), "period": F.lit(period)})
@@ -186,10 +189,12 @@ def publish_loss_ranking(t: TableSet, out: str, ship: str = defaults.LEADERBOARD
         base.unpersist()
 
 
-def publish_monthly(t: TableSet, out: str, year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH) -> DataFrame:
+def publish_monthly(
+    t: TableSet, out: str, year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH, at: dt.datetime | None = None
+) -> DataFrame:
     sections, charts, facts = monthly_sections(t, year, month)
     try:
-        return write_report(sections, charts, out, MONTHLY, WHOLE_REPORT, f"{year:04d}-{month:02d}")
+        return write_report(sections, charts, out, MONTHLY, WHOLE_REPORT, f"{year:04d}-{month:02d}", at)
     finally:
         facts.unpersist()
 
@@ -267,6 +272,47 @@ def publish_cards(cards: DataFrame, out: str) -> None:
     _overwrite_period(manifest, f"{out}/manifest.parquet")
 
 
+def refresh_reports(spark: SparkSession, path: str, out: str, at: dt.datetime | None = None) -> DataFrame:
+    """Publish again the monthly reports in ``out`` that kills stored since have made stale.
+
+    Returns one row for each of those months: how many kills came late, and the month's
+    figures as published and now. Other reports stay as they are. ``at`` is the time of this
+    run, now by default; kills stored from then on are left for the next run.
+    """
+    configure(spark)
+    t, at = TableSet(spark, path), at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    whole = published(spark, out).where((F.col("kind") == MONTHLY) & (F.col("subject") == WHOLE_REPORT))
+    times = whole.groupBy(F.col("period").alias("month")).agg(F.max("published_at").cast("timestamp_ntz").alias("published_at"))
+    # Fixed before publishing, which changes the times that it is computed from.
+    stale = month_ops.changes_since(t.killmails, times).checkpoint()
+    for row in stale.select("month").collect():
+        year, month = map(int, row.month.split("-"))
+        publish_monthly(t, out, year, month, at)
+    return stale
+
+
+def corporation_reports(
+    spark: SparkSession, path: str, roster: str, out: str, year: int, month: int, corporations: list[int] | None = None
+) -> DataFrame:
+    """Publish one month's report of several corporations, with losses merged by player.
+
+    ``roster`` is the roster text file; ``corporations`` are upstream ids, by default all that
+    the feed tracks. Each corporation and month is a report of its own in ``out`` and its
+    manifest; all others there stay. Returns the published rows, read back.
+    """
+    t, period = TableSet(configure(spark), path), f"{year:04d}-{month:02d}"
+    tracked = tracked_corporations(t, corporations).checkpoint()
+    report = corporation_report(t, tracked, read_roster_text(spark, roster), year, month)
+    key = {"kind": F.lit(CORPORATION), "subject": F.col("corporation_id").cast("string"), "period": F.lit(period)}
+    _overwrite_period(report.withColumns(key), f"{out}/corporation_report.parquet")
+    entry = tracked.select("corporation_id").distinct().withColumns(key).select(
+        *KEY, F.lit("corporation_report").alias("name"), F.lit("section").alias("type"), F.current_timestamp().cast("timestamp_ntz").alias("published_at")
+    )
+    _overwrite_period(entry, f"{out}/manifest.parquet")
+    rows = spark.read.parquet(f"{out}/corporation_report.parquet").where(F.col("period").cast("string") == period)
+    return rows.join(tracked.select("corporation_id").distinct(), "corporation_id", "left_semi").select(*report.columns)
+
+
 def report_catalog_job(spark: SparkSession, path: str) -> DataFrame:
     """Publish the leaderboard and every stored month's cards, then list what is published."""
     configure(spark)

@@ -40,3 +40,15 @@ def test_early_stop_searches_the_stored_kills_once(spark, tmp_path):
     assert ids(plan.accepted) == [20, 30]
     for frame in (plan.entries, plan.unknown, plan.paired, plan.accepted, plan.attackers):
         assert not set(frame.inputFiles()) & set(facts.inputFiles())
+
+
+def test_engagement_starts_sort_kills_in_one_step(spark):
+    # One fight over midnight and a later kill.
+    times = [dt.datetime(2025, 1, 1, 23, 50), dt.datetime(2025, 1, 2, 0, 10), dt.datetime(2025, 1, 2, 0, 40), dt.datetime(2025, 1, 2, 5)]
+    rows = [(k, f"h{k}", t, 3, None, None, None, "KILL", None, None) for k, t in enumerate(times)]
+    names = ["killmail_id", "kill_hash", "kill_datetime", "system_id", "pilot_id", "ship_id", "value", "kill_type", "created_at", "victim_corporation_id"]
+    kills = spark.createDataFrame(rows, schemas.T.StructType([schemas.KILLMAILS[n] for n in names]))
+    starts = engagement_starts(kills, 60)
+    assert sorted((r.killmail_id, r.started_at) for r in starts.collect()) == [(0, times[0]), (1, times[0]), (2, times[0]), (3, times[3])]
+    plan = starts._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Sort " not in plan

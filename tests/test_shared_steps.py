@@ -42,6 +42,22 @@ def test_early_stop_searches_the_stored_kills_once(spark, tmp_path):
         assert not set(frame.inputFiles()) & set(facts.inputFiles())
 
 
+def test_an_epoch_searches_the_stored_kills_once_before_it_writes(spark, tmp_path, monkeypatch):
+    wh = warehouse(spark, tmp_path, [10])
+    pages, details, catalog = landed(spark, [10, 20])
+    null = lambda schema: F.lit(None).cast(schema)
+    batch = pages.select(F.lit("page").alias("kind"), F.struct("*").alias("page"), null(schemas.DETAILS).alias("detail")).unionByName(
+        details.select(F.lit("detail").alias("kind"), null(schemas.FEED_PAGES).alias("page"), F.struct("*").alias("detail"))
+    )
+    ingest = StreamIngest(wh, catalog, 7, str(tmp_path / "state"))
+    reads, read = [], wh.read
+    monkeypatch.setattr(wh, "read", lambda name: reads.append(name) or read(name))
+    ingest.process(batch, 0)
+    assert reads.count("killmails") == 2  # the search, and the months of the batch when it is written
+    assert ids(ingest.stored()) == [20]
+    assert spark.read.parquet(str(tmp_path / "state/pending/epoch=0")).isEmpty()
+
+
 def test_engagement_starts_sort_kills_in_one_step(spark):
     # One fight over midnight and a later kill.
     times = [dt.datetime(2025, 1, 1, 23, 50), dt.datetime(2025, 1, 2, 0, 10), dt.datetime(2025, 1, 2, 0, 40), dt.datetime(2025, 1, 2, 5)]

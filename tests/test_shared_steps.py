@@ -42,6 +42,14 @@ def test_early_stop_searches_the_stored_kills_once(spark, tmp_path):
         assert not set(frame.inputFiles()) & set(facts.inputFiles())
 
 
+def test_ledger_searches_the_stored_kills_once(spark, tmp_path):
+    facts = warehouse(spark, tmp_path, [10]).read("killmails")
+    pages, details, catalog = landed(spark, [10, 20])
+    ledger = plan_ledger(plan_ingest(pages, details, catalog, facts, 7), details)
+    assert sorted((r.killmail_id, r.status) for r in ledger.collect()) == [(10, "known"), (20, "stored")]
+    assert not set(ledger.inputFiles()) & set(facts.inputFiles())
+
+
 def test_an_epoch_searches_the_stored_kills_once_before_it_writes(spark, tmp_path, monkeypatch):
     wh = warehouse(spark, tmp_path, [10])
     pages, details, catalog = landed(spark, [10, 20])

@@ -50,6 +50,18 @@ def test_ledger_searches_the_stored_kills_once(spark, tmp_path):
     assert not set(ledger.inputFiles()) & set(facts.inputFiles())
 
 
+def test_filled_corporations_rewrite_months_without_a_shuffle(spark, tmp_path, monkeypatch):
+    wh = warehouse(spark, tmp_path, [10, 20])
+    facts = wh.read("killmails").withColumn("victim_corporation_id", F.when(F.col("killmail_id") == 20, F.col("victim_corporation_id")))
+    wh.replace_partitions("killmails", facts)
+    written, write = [], wh.replace_partitions
+    monkeypatch.setattr(wh, "replace_partitions", lambda name, rows: (written.append(rows._jdf.queryExecution().toString()), write(name, rows)))
+    _, details, catalog = landed(spark, [10, 20])
+    assert ids(repair_corporations(wh, details, catalog).where("filled")) == [10]
+    assert "Exchange hashpartitioning" not in written[0]
+    assert wh.read("killmails").where("victim_corporation_id IS NOT NULL").count() == 2
+
+
 def test_an_epoch_searches_the_stored_kills_once_before_it_writes(spark, tmp_path, monkeypatch):
     wh = warehouse(spark, tmp_path, [10])
     pages, details, catalog = landed(spark, [10, 20])

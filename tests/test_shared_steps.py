@@ -2,14 +2,17 @@
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from wreckyard import schemas
+from wreckyard import defaults, schemas
 from wreckyard.operators.records import engagement_starts
 from wreckyard.plans.backfill import repair_corporations
 from wreckyard.plans.ingest import apply_ingest, plan_ingest, plan_ledger, plan_since_watermark
+from wreckyard.plans.reports import KEY, monthly_report, refresh_reports
 from wreckyard.plans.warehouse import Warehouse
+from wreckyard.sources import TableSet
 from wreckyard.streaming import StreamIngest
 
 T0 = dt.datetime(2025, 1, 1)
@@ -88,3 +91,42 @@ def test_engagement_starts_sort_kills_in_one_step(spark):
     assert sorted((r.killmail_id, r.started_at) for r in starts.collect()) == [(0, times[0]), (1, times[0]), (2, times[0]), (3, times[3])]
     plan = starts._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan and "Sort " not in plan
+
+
+def test_stale_months_are_published_from_one_reading_of_the_attackers(spark, tmp_path, monkeypatch):
+    folder, one, all_months = (str(tmp_path / name) for name in ("tables", "one", "all"))
+    home, late = 7, dt.datetime(2025, 6, 1)
+    # Made-up kills: two of equal rank, a repeated one and a loss in January, losses only in February, none late in April.
+    kills = [
+        (1, dt.datetime(2025, 1, 1, 5), 1, 10, "KILL", late), (2, dt.datetime(2025, 1, 31, 23, 59), 2, 10, "KILL", None),
+        (2, dt.datetime(2025, 1, 31, 23, 59), 2, 10, "KILL", None), (3, dt.datetime(2025, 1, 2), 1, None, "LOSS", None),
+        (4, dt.datetime(2025, 2, 1), None, 5, "LOSS", late), (5, dt.datetime(2025, 3, 9, 1), 3, 6, "KILL", late),
+        (6, dt.datetime(2025, 3, 10, 1), 1, 0, None, None), (7, dt.datetime(2025, 4, 1), 1, 8, "KILL", None), (8, None, 1, 8, "KILL", late),
+    ]
+    rows = {
+        "killmails": [(k, f"h{k}", at, 1, 1, ship, value, kind, stored, home) for k, at, ship, value, kind, stored in kills],
+        "killmail_attackers": [(10 * k + n, k, n or None, f"pilot {n}", home, None, None) for k in range(1, 9) for n in range(3)] + [(99, None, 1, "pilot 1", home, None, None)],
+        "systems": [(1, "system")], "pilots": [(1, "pilot 1")], "corporations": [(home, defaults.HOME_CORPORATION), (8, None)],
+        "ships": [(1, "ship", 1), (2, "boat", 2), (3, "odd", None)], "ship_types": [(1, "b"), (2, "a")],
+    }
+    money = lambda row: tuple(Decimal(v) if i == 6 and v is not None else v for i, v in enumerate(row))
+    for name, some in rows.items():
+        spark.createDataFrame([money(r) if name == "killmails" else r for r in some], schemas.TABLES[name]).write.parquet(f"{folder}/{name}.parquet")
+    for month in (1, 2, 3):
+        monthly_report(spark, folder, one, 2025, month)
+    manifest = spark.createDataFrame([("monthly", "report", f"2025-0{m}", "kd_ratio", "section", dt.datetime(2025, 5, 1)) for m in (1, 2, 3, 4)],
+                                     "kind string, subject string, period string, name string, type string, published_at timestamp_ntz")
+    manifest.write.partitionBy(*KEY).parquet(f"{all_months}/manifest.parquet")
+
+    reads, read = [], TableSet.read
+    monkeypatch.setattr(TableSet, "read", lambda self, name: reads.append(name) or read(self, name))
+    stale = refresh_reports(spark, folder, all_months, late + dt.timedelta(days=1))
+    assert sorted(r.month for r in stale.collect()) == ["2025-01", "2025-02", "2025-03"]
+    assert reads.count("killmail_attackers") == 1
+    sections = [p.name for p in (tmp_path / "one").iterdir()]
+    assert len(sections) == 10
+    for name in sections:
+        alone, together = (spark.read.parquet(f"{out}/{name}").where("CAST(period AS string) < '2025-04'").drop("published_at") for out in (one, all_months))
+        assert together.columns == alone.columns
+        assert sorted(map(str, together.collect())) == sorted(map(str, alone.collect())), name
+    assert refresh_reports(spark, folder, all_months, late + dt.timedelta(days=2)).isEmpty()

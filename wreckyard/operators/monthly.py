refresh_reports: publish all stale months in one pass

Symptom: refresh_reports read the whole attackers table and ran every report section again for each stale month.
Evidence: with 15 stale months over 0.09 GB, it read 73,670,512 rows, shuffled 278 MB and took 647 CPU seconds a GB.
Fix: the parts of the monthly report can group by month, so stale months share one reading of kills and attackers and one write for each section.
Effect: at 1 GB of input CPU 1064 -> 519 s, shuffle 1.76 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 14.44 -> 2.43 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 120 -> 169 MB; at 6 GB of input CPU 3638 -> 1318 s, shuffle 19.40 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 87.13 -> 14.55 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 285 -> 570 MB; with hot keys, at 1 GB of input CPU 971 -> 453 s, shuffle 1.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 14.65 -> 2.43 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 114 -> 169 MB.

@@ -3,11 +3,15 @@
 Facts are counted once each. ``KILL`` rows are destroyed value, ``LOSS`` rows lost
 value. Month filters are half-open time ranges; on a warehouse partitioned by
 ``kill_month`` the same filter also prunes partitions.
+
+The parts of a report take the columns ``by``: given those, they are worked out for each
+group of facts at once instead of for all facts together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,21 +33,36 @@ def month_range(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     return start, end
 
 
-def month_facts(killmails: DataFrame, year: int, month: int) -> DataFrame:
-    """Facts of one calendar month, by a range predicate that reaches the Parquet scan."""
-    start, end = month_range(year, month)
+def month_facts(killmails: DataFrame, year: int, month: int, *others: tuple[int, int]) -> DataFrame:
+    """Facts of one calendar month, and of ``others``, by a range predicate that reaches the Parquet scan."""
+    months = sorted({(year, month), *others})
+    start, end = month_range(*months[0])[0], month_range(*months[-1])[1]
     ts = F.col("kill_datetime")
     cond = (ts >= wall_clock(start)) & (ts < wall_clock(end))
+    if len(months) > 1:
+        cond = cond & month_label(ts).isin(_labels(months))
     if schemas.MONTH_PARTITION in killmails.columns:
-        cond = cond & (F.col(schemas.MONTH_PARTITION) == F.lit(f"{year:04d}-{month:02d}"))
+        cond = cond & F.col(schemas.MONTH_PARTITION).isin(_labels(months))
     return killmails.where(cond)
 
 
-def month_attackers(attackers: DataFrame, year: int, month: int) -> DataFrame:
-    """Attackers that can belong to kills of one month: those of its partition, if the table has any."""
+def month_attackers(attackers: DataFrame, year: int, month: int, *others: tuple[int, int]) -> DataFrame:
+    """Attackers that can belong to kills of these months: those of their partitions, if the table has any."""
     if schemas.MONTH_PARTITION not in attackers.columns:
         return attackers
-    return attackers.where(F.col(schemas.MONTH_PARTITION) == F.lit(f"{year:04d}-{month:02d}"))
+    return attackers.where(F.col(schemas.MONTH_PARTITION).isin(_labels([(year, month), *others])))
+
+
+def _labels(months: list[tuple[int, int]]) -> list[str]:
+    return [f"{year:04d}-{month:02d}" for year, month in months]
+
+
+def _top(rows: DataFrame, by: Sequence[str], order: tuple[Column, ...], k: int) -> DataFrame:
+    """The first ``k`` rows of each group."""
+    if not by:
+        return rows.orderBy(*order).limit(k)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= k).drop("_place")
 
 
 def _sum_of(kind: str) -> Column:
@@ -67,34 +86,35 @@ def efficiency_of(destroyed: Column, lost: Column) -> Column:
     return F.when(total != 0, F.round(pct, 1)).cast("decimal(10,1)")
 
 
-def daily_kills(facts: DataFrame) -> DataFrame:
+def daily_kills(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per calendar day with a kill: kill count and destroyed value."""
     return (
         facts.where(F.col("kill_type") == KILL)
-        .groupBy(F.to_date("kill_datetime").alias("day"))
+        .groupBy(*by, F.to_date("kill_datetime").alias("day"))
         .agg(F.count("*").alias("kills"), F.sum("value").cast(schemas.SUM_VALUE).alias("destroyed_value"))
     )
 
 
-def daily_kills_vs_losses(facts: DataFrame) -> DataFrame:
+def daily_kills_vs_losses(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per day with any fact: destroyed and lost value, 0.00 when a side is absent."""
     return (
         facts.where(F.col("kill_type").isin(KILL, LOSS))
-        .groupBy(F.to_date("kill_datetime").alias("day"))
+        .groupBy(*by, F.to_date("kill_datetime").alias("day"))
         .agg(_sum_of(KILL).alias("destroyed_value"), _sum_of(LOSS).alias("lost_value"))
     )
 
 
-def kd_ratio(facts: DataFrame) -> DataFrame:
+def kd_ratio(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row: kills, losses and their ratio."""
-    agg = facts.agg(_count_of(KILL).alias("kills"), _count_of(LOSS).alias("losses"))
-    return agg.select("kills", "losses", kd_ratio_of(F.col("kills"), F.col("losses")).alias("ratio"))
+    agg = facts.groupBy(*by).agg(_count_of(KILL).alias("kills"), _count_of(LOSS).alias("losses"))
+    return agg.select(*by, "kills", "losses", kd_ratio_of(F.col("kills"), F.col("losses")).alias("ratio"))
 
 
-def isk_efficiency(facts: DataFrame) -> DataFrame:
+def isk_efficiency(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row: destroyed and lost value, efficiency and their money labels (with T)."""
-    agg = facts.agg(_sum_of(KILL).alias("destroyed_value"), _sum_of(LOSS).alias("lost_value"))
+    agg = facts.groupBy(*by).agg(_sum_of(KILL).alias("destroyed_value"), _sum_of(LOSS).alias("lost_value"))
     return agg.select(
+        *by,
         "destroyed_value",
         "lost_value",
         efficiency_of(F.col("destroyed_value"), F.col("lost_value")).alias("efficiency"),
@@ -103,19 +123,17 @@ def isk_efficiency(facts: DataFrame) -> DataFrame:
     )
 
 
-def hourly_kills(facts: DataFrame) -> DataFrame:
+def hourly_kills(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Kills per hour of day, all 24 hours present.
 
     The per-hour counts (at most 24) are folded into one map and read back along
     the fixed 0..23 axis, so missing hours come out as 0 without a join.
     """
-    counts = (
-        facts.where(F.col("kill_type") == KILL)
-        .groupBy(F.hour("kill_datetime").alias("hour"))
-        .agg(F.count("*").alias("kills"))
-    )
-    folded = counts.agg(F.map_from_entries(F.collect_list(F.struct("hour", "kills"))).alias("m"))
-    return folded.select(F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "m").select(
+    # Losses are counted as 0, not left out: a group without any kill has its 24 hours, too.
+    counts = facts.groupBy(*by, F.hour("kill_datetime").alias("hour")).agg(_count_of(KILL).alias("kills"))
+    folded = counts.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("hour", "kills"))).alias("m"))
+    return folded.select(*by, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "m").select(
+        *by,
         F.col("hour").cast("int").alias("hour"),
         F.coalesce(F.try_element_at(F.coalesce("m", F.create_map().cast("map<int,bigint>")), F.col("hour")), F.lit(0))
         .cast("bigint")
@@ -123,16 +141,18 @@ def hourly_kills(facts: DataFrame) -> DataFrame:
     )
 
 
-def peak_hour(hourly: DataFrame) -> DataFrame:
+def peak_hour(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The hour with most kills, earliest on a tie, as ``HH:00``."""
-    top = hourly.orderBy(F.col("kills").desc(), F.col("hour").asc()).limit(1)
+    top = _top(hourly, by, (F.col("kills").desc(), F.col("hour").asc()), 1)
     return top.select(
+        *by,
         F.concat(F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit(":00")).alias("peak_hour"), "kills"
     )
 
 
 def top_ship_types(
-    facts: DataFrame, systems: DataFrame, pilots: DataFrame, ships: DataFrame, ship_types: DataFrame, k: int
+    facts: DataFrame, systems: DataFrame, pilots: DataFrame, ships: DataFrame, ship_types: DataFrame, k: int,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Ship types by destroyed value, with kill count and rounded share of the leader.
 
@@ -144,20 +164,21 @@ def top_ship_types(
     typed = ships.join(ship_types, "ship_type_id").select("ship_id", "type_name")
     kills = (
         facts.where(F.col("kill_type") == KILL)
-        .select("system_id", "pilot_id", "ship_id", "value")
+        .select(*by, "system_id", "pilot_id", "ship_id", "value")
         .join(systems.select("system_id"), "system_id", "left_semi")
         .join(typed, "ship_id")
         .join(pilots.select("pilot_id"), "pilot_id", "left_semi")
     )
-    per_type = kills.groupBy("type_name").agg(
+    per_type = kills.groupBy(*by, "type_name").agg(
         F.count("*").alias("kills"), F.sum("value").cast(schemas.SUM_VALUE).alias("destroyed_value")
     )
     order = (F.col("destroyed_value").desc(), F.col("type_name").asc())
-    top = per_type.orderBy(*order).limit(k)
-    w = Window.orderBy(*order)
+    top = _top(per_type, by, order, k)
+    w = Window.partitionBy(*by).orderBy(*order)
     leader = F.first("destroyed_value").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     share = F.when(leader != 0, F.round(F.lit(100).cast("decimal(3,0)") * F.col("destroyed_value") / leader, 0))
     return top.select(
+        *by,
         F.row_number().over(w).cast("int").alias("rank"),
         "type_name",
         "kills",
@@ -176,25 +197,28 @@ def home_attackers(attackers: DataFrame, corporations: DataFrame, corporation: s
     )
 
 
-def top_pilots(facts: DataFrame, attackers: DataFrame, corporations: DataFrame, corporation: str, k: int) -> DataFrame:
+def top_pilots(
+    facts: DataFrame, attackers: DataFrame, corporations: DataFrame, corporation: str, k: int, by: Sequence[str] = ()
+) -> DataFrame:
     """Home pilots by kills taken part in; each participant gets full credit.
 
     A (kill, pilot) pair counts once. Ties: value desc, then name.
     """
-    kills = facts.where(F.col("kill_type") == KILL).select("killmail_id", "value")
+    kills = facts.where(F.col("kill_type") == KILL).select(*by, "killmail_id", "value")
     pairs = (
         home_attackers(attackers, corporations, corporation)
         .select("killmail_id", "pilot_name")
         .distinct()
         .join(kills, "killmail_id")
     )
-    per_pilot = pairs.groupBy("pilot_name").agg(
+    per_pilot = pairs.groupBy(*by, "pilot_name").agg(
         F.count("*").alias("kills"), F.sum("value").cast(schemas.SUM_VALUE).alias("destroyed_value")
     )
     order = (F.col("kills").desc(), F.col("destroyed_value").desc(), F.col("pilot_name").asc())
-    top = per_pilot.orderBy(*order).limit(k)
+    top = _top(per_pilot, by, order, k)
     return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        *by,
+        F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("int").alias("rank"),
         "pilot_name", "kills", "destroyed_value",
     )
 

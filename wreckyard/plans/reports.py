@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckyard import defaults
-from wreckyard.functions import chart_series, wall_clock
+from wreckyard.functions import chart_series, month_label, wall_clock
 from wreckyard.operators import losses as loss_ops
 from wreckyard.operators import monthly as month_ops
 from wreckyard.operators.corporations import corporation_report, tracked_corporations
@@ -42,11 +42,14 @@ def _overwrite_period(df: DataFrame, path: str) -> None:
 
 
 def write_report(
-    sections: dict[str, DataFrame], charts: dict[str, DataFrame], out: str, kind: str, subject: str, period: str,
+    sections: dict[str, DataFrame], charts: dict[str, DataFrame], out: str, kind: str, subject: str, period: str | list[str],
     at: dt.datetime | None = None,
 ) -> DataFrame:
     """Publish sections and chart series of one report; returns the manifest rows.
 
+    With a list of periods, the frames hold all of them, told apart by a column ``period``,
+    and each section is written once for all.
+
     ``charts`` maps a chart name to a frame with ``labels`` and ``values`` columns
     (see :func:`wreckyard.functions.chart_series`). ``at`` is the recorded time of publication, now by default.
     """
@@ -54,7 +57,8 @@ def write_report(
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
     def tagged(df: DataFrame) -> DataFrame:
-        return df.withColumns({"kind": F.lit(kind), "subject": F.lit(subject), "period": F.lit(period)})
+        key = {"kind": F.lit(kind), "subject": F.lit(subject)}
+        return df.withColumns(key if isinstance(period, list) else key | {"period": F.lit(period)})
 
     manifest_rows = []
     for name, df in sections.items():
@@ -63,13 +67,15 @@ def write_report(
     if charts:
         series = None
         for name, df in charts.items():
-            one = df.select(F.lit(name).alias("chart"), "labels", "values")
+            one = df.select(F.lit(name).alias("chart"), "labels", "values", *(["period"] if isinstance(period, list) else []))
             series = one if series is None else series.unionByName(one)
         _overwrite_period(tagged(series), f"{out}/charts.parquet")
         manifest_rows.extend((name, "chart") for name in charts)
     manifest = spark.createDataFrame(manifest_rows, "name string, type string").withColumn(
         "published_at", wall_clock(at)
     )
+    if isinstance(period, list):
+        manifest = manifest.withColumn("period", F.explode(F.lit(period)))
     _overwrite_period(tagged(manifest), f"{out}/manifest.parquet")
     # The rows just written, not a reader over the folder: a later republish of
     # this period replaces those files.
@@ -152,32 +158,45 @@ def loss_ranking_sections(
 
 
 def monthly_sections(
-    t: TableSet, year: int, month: int, corporation: str = defaults.HOME_CORPORATION,
+    t: TableSet, year: int, month: int, *others: tuple[int, int], corporation: str = defaults.HOME_CORPORATION,
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame], DataFrame]:
     """Cards, daily and hourly series, top ship types and pilots of one month.
 
-    The month's facts are persisted once and feed every section.
+    With ``others``, the sections have all these months, told apart by a column ``period``,
+    as far as they have a kill. The facts are read and persisted once and feed every section.
     """
-    facts = month_ops.month_facts(t.killmails, year, month).persist(StorageLevel.MEMORY_AND_DISK)
-    hourly = month_ops.hourly_kills(facts)
-    daily = month_ops.daily_kills(facts)
-    versus = month_ops.daily_kills_vs_losses(facts)
+    by = ["period"] if others else []
+    facts = month_ops.month_facts(t.killmails, year, month, *others).withColumn("period", month_label(F.col("kill_datetime")))
+    facts = facts.select(*by, "killmail_id", "kill_datetime", "system_id", "pilot_id", "ship_id", "value", "kill_type")
+    facts = facts.persist(StorageLevel.MEMORY_AND_DISK)
+    hourly = month_ops.hourly_kills(facts, by)
+    daily = month_ops.daily_kills(facts, by)
+    versus = month_ops.daily_kills_vs_losses(facts, by)
+    attackers = month_ops.month_attackers(t.killmail_attackers, year, month, *others)
     sections = {
-        "kd_ratio": month_ops.kd_ratio(facts),
-        "isk_efficiency": month_ops.isk_efficiency(facts),
+        "kd_ratio": month_ops.kd_ratio(facts, by),
+        "isk_efficiency": month_ops.isk_efficiency(facts, by),
         "daily_kills": daily,
         "daily_kills_vs_losses": versus,
         "hourly_kills": hourly,
-        "peak_hour": month_ops.peak_hour(hourly),
-        "top_ship_types": month_ops.top_ship_types(facts, t.systems, t.pilots, t.ships, t.ship_types, defaults.TOP_SHIP_TYPES),
-        "top_pilots": month_ops.top_pilots(facts, month_ops.month_attackers(t.killmail_attackers, year, month), t.corporations, corporation, defaults.TOP_PILOTS),
+        "peak_hour": month_ops.peak_hour(hourly, by),
+        "top_ship_types": month_ops.top_ship_types(facts, t.systems, t.pilots, t.ships, t.ship_types, defaults.TOP_SHIP_TYPES, by),
+        "top_pilots": month_ops.top_pilots(facts, attackers, t.corporations, corporation, defaults.TOP_PILOTS, by),
     }
+    day, hour = F.date_format("day", "MM-dd"), F.format_string("%02d:00", "hour")
     charts = {
-        "daily_kills": chart_series(daily.withColumn("label", F.date_format("day", "MM-dd")), "day", "label", "kills"),
-        "daily_destroyed": chart_series(versus.withColumn("label", F.date_format("day", "MM-dd")), "day", "label", "destroyed_value"),
-        "daily_lost": chart_series(versus.withColumn("label", F.date_format("day", "MM-dd")), "day", "label", "lost_value"),
-        "hourly_kills": chart_series(hourly.withColumn("label", F.format_string("%02d:00", "hour")), "hour", "label", "kills"),
+        "daily_kills": chart_series(daily.withColumn("label", day), "day", "label", "kills", *by),
+        "daily_destroyed": chart_series(versus.withColumn("label", day), "day", "label", "destroyed_value", *by),
+        "daily_lost": chart_series(versus.withColumn("label", day), "day", "label", "lost_value", *by),
+        "hourly_kills": chart_series(hourly.withColumn("label", hour), "hour", "label", "kills", *by),
     }
+    if by:
+        # A month without a point, such as one of losses only, has an empty chart.
+        periods = facts.select(*by).distinct()
+        charts = {
+            name: periods.join(chart, by, "left").select(*by, *[F.coalesce(c, F.lit("[]")).alias(c) for c in ("labels", "values")])
+            for name, chart in charts.items()
+        }
     return sections, charts, facts
 
 
@@ -190,11 +209,14 @@ def publish_loss_ranking(t: TableSet, out: str, ship: str = defaults.LEADERBOARD
 
 
 def publish_monthly(
-    t: TableSet, out: str, year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH, at: dt.datetime | None = None
+    t: TableSet, out: str, year: int = defaults.REPORT_YEAR, month: int = defaults.REPORT_MONTH, *others: tuple[int, int],
+    at: dt.datetime | None = None,
 ) -> DataFrame:
-    sections, charts, facts = monthly_sections(t, year, month)
+    """Publish the report of one month, and of ``others``, which must have kills, in the same pass."""
+    sections, charts, facts = monthly_sections(t, year, month, *others)
+    periods = [f"{y:04d}-{m:02d}" for y, m in [(year, month), *others]]
     try:
-        return write_report(sections, charts, out, MONTHLY, WHOLE_REPORT, f"{year:04d}-{month:02d}", at)
+        return write_report(sections, charts, out, MONTHLY, WHOLE_REPORT, periods if others else periods[0], at)
     finally:
         facts.unpersist()
 
@@ -285,9 +307,9 @@ def refresh_reports(spark: SparkSession, path: str, out: str, at: dt.datetime |
     times = whole.groupBy(F.col("period").alias("month")).agg(F.max("published_at").cast("timestamp_ntz").alias("published_at"))
     # Fixed before publishing, which changes the times that it is computed from.
     stale = month_ops.changes_since(t.killmails, times).checkpoint()
-    for row in stale.select("month").collect():
-        year, month = map(int, row.month.split("-"))
-        publish_monthly(t, out, year, month, at)
+    months = [tuple(map(int, row.month.split("-"))) for row in stale.select("month").collect()]
+    if months:
+        publish_monthly(t, out, *months[0], *months[1:], at=at)
     return stale
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wreckyard import defaults, schemas
 from wreckyard.operators.records import engagement_starts
-from wreckyard.plans.backfill import repair_corporations
+from wreckyard.plans.backfill import repair_attackers, repair_corporations
 from wreckyard.plans.ingest import apply_ingest, plan_ingest, plan_ledger, plan_since_watermark
 from wreckyard.plans.reports import KEY, monthly_report, refresh_reports
 from wreckyard.plans.warehouse import Warehouse
@@ -65,6 +65,20 @@ def test_filled_corporations_rewrite_months_without_a_shuffle(spark, tmp_path, m
     assert wh.read("killmails").where("victim_corporation_id IS NOT NULL").count() == 2
 
 
+def test_missing_attackers_are_repaired_without_searching_the_stored_ones_again(spark, tmp_path, monkeypatch):
+    wh = warehouse(spark, tmp_path, [10, 20])
+    whole = wh.read("killmail_attackers")
+    wh.replace_partitions("killmail_attackers", whole.where("killmail_id = 20"))
+    searched, members = [], wh.add_members
+    stored = lambda names: any("killmail_attackers" in file for file in names.inputFiles())
+    monkeypatch.setattr(wh, "add_members", lambda dimension, names: searched.append(stored(names)) or members(dimension, names))
+    _, details, catalog = landed(spark, [10, 20])
+    assert ids(repair_attackers(wh, details, catalog)) == [10]
+    assert searched == [False, False]
+    assert ids(wh.read("killmail_attackers")) == [10, 20]
+    assert repair_attackers(wh, details, catalog).isEmpty()
+
+
 def test_an_epoch_searches_the_stored_kills_once_before_it_writes(spark, tmp_path, monkeypatch):
     wh = warehouse(spark, tmp_path, [10])
     pages, details, catalog = landed(spark, [10, 20])

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from wreckyard import defaults, schemas
 from wreckyard.operators.records import engagement_starts
+from wreckyard.plans import ingest as ingest_plans
 from wreckyard.plans.backfill import repair_attackers, repair_corporations
 from wreckyard.plans.ingest import apply_ingest, plan_ingest, plan_ledger, plan_since_watermark
 from wreckyard.plans.reports import KEY, monthly_report, refresh_reports
 from wreckyard.plans.warehouse import Warehouse
-from wreckyard.sources import TableSet
+from wreckyard.sources import Landing, TableSet
 from wreckyard.streaming import StreamIngest
 
 T0 = dt.datetime(2025, 1, 1)
@@ -53,6 +54,27 @@ def test_ledger_searches_the_stored_kills_once(spark, tmp_path):
     assert not set(ledger.inputFiles()) & set(facts.inputFiles())
 
 
+def test_a_load_with_ledger_works_out_names_and_accepted_kills_once(spark, tmp_path, monkeypatch):
+    pages, details, _ = landed(spark, [10, 20])
+    details = details.unionByName(details.withColumn("landed_at", F.lit(T0 + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    catalog = spark.createDataFrame([("corporation", 7, defaults.HOME_CORPORATION, None, T0), ("character", 5, None, None, T0)], schemas.CATALOG)
+    wh, folders = Warehouse.create(spark, str(tmp_path / "warehouse")), {}
+    wh.append("pilots", spark.createDataFrame([(1, defaults.UNKNOWN), (2, None)], schemas.PILOTS))
+    reads = lambda rows: {file.split("/")[-2].rpartition("-")[0] for file in rows.inputFiles()}
+    for name in ("add_members", "ids_by_name"):
+        call = getattr(wh, name)
+        monkeypatch.setattr(wh, name, lambda dimension, names=None, call=call, name=name: (names is not None and folders.update({(name, dimension): reads(names)}), call(dimension, names))[1])
+    plan_of_ledger = ingest_plans.plan_ledger
+    monkeypatch.setattr(ingest_plans, "plan_ledger", lambda plan, docs: (folders.update(ledger=reads(plan.accepted)), plan_of_ledger(plan, docs))[1])
+    _, result, ledger = ingest_plans.ingest_with_ledger(Landing(pages, details, catalog, None), wh)
+    assert folders["ledger"] == {"accepted"}
+    for name in ("add_members", "ids_by_name"):
+        assert folders[name, "pilots"] == {"pilot_names"} and folders[name, "corporations"] == {"corporation_names"}
+    assert sorted((r.killmail_id, r.status) for r in ledger.collect()) == [(10, "stored"), (20, "stored")]
+    assert ids(result.accepted) == ids(wh.read("killmails")) == ids(wh.read("killmail_attackers")) == [10, 20]
+    assert {(r.pilot_id, r.pilot_name) for r in wh.read("killmail_attackers").collect()} == {(1, defaults.UNKNOWN)}
+
+
 def test_filled_corporations_rewrite_months_without_a_shuffle(spark, tmp_path, monkeypatch):
     wh = warehouse(spark, tmp_path, [10, 20])
     facts = wh.read("killmails").withColumn("victim_corporation_id", F.when(F.col("killmail_id") == 20, F.col("victim_corporation_id")))
